@@ -247,3 +247,45 @@ def quarantined_lines(
         )
         .where(F.col("reason").isNotNull())
     )
+
+
+def drop_reasons(quarantine: DataFrame) -> DataFrame:
+    """Quarantined lines per source year and reason."""
+    return quarantine.groupBy("source_year", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def file_row_counts(
+    records: DataFrame, files: DataFrame, config: CleaningConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Lines received and trips kept per delivered file of the in-scope folders.
+
+    Truncated files are listed with the lines they delivered and 0 kept. Both
+    counts come from one pass: each line is typed once and flagged as kept.
+    """
+    listing = files.where(folder_in_scope(F.col("folder"), config)).select(
+        F.col("file_path").alias("source_path"),
+        F.col("file_name").alias("source_file"),
+        F.col("folder").try_cast("int").alias("source_year"),
+        (F.col("bytes_received") == F.col("size_bytes")).alias("whole"),
+    )
+    lines = join_small(records, listing, "source_path", "inner")
+    typed = typed_lines(lines, config, keep=("whole",))
+    kept = (
+        F.col("whole")
+        & F.col("overflow").isNull()
+        & F.reduce(
+            F.array(*[F.col(name).isNotNull() for name in sorted({n for n, _ in _REQUIRED})]),
+            F.lit(True),
+            lambda acc, x: acc & x,
+        )
+    )
+    return typed.groupBy("source_file", "source_year").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if(kept).alias("kept_rows")
+    )
+
+
+def trips_per_year(trips: DataFrame) -> DataFrame:
+    """Trips kept and ride minutes per source year."""
+    return trips.groupBy("source_year").agg(
+        F.count(F.lit(1)).alias("trips"), (F.sum("duration_s") / F.lit(60.0)).alias("total_minutes")
+    )

@@ -87,9 +87,10 @@ _REQUIRED = (
 )
 
 
-def clean_trips_sql(lines_sql: str | None = None, missing_end: str = "fill") -> str:
+def clean_trips_sql(lines_sql: str | None = None, missing_end: str = "fill", with_start_time: bool = False) -> str:
     lines_sql = lines_sql or considered_lines_sql()
     not_null = " AND ".join(f"{c} IS NOT NULL" for c in _REQUIRED)
+    extra = ", raw_start_time AS start_time" if with_start_time else ""
     return f"""
     SELECT source_file, source_year, TRY_CAST(substr(source_file, 1, 6) AS INTEGER) AS yearmonth,
       duration_s, duration_s / 60.0 AS duration_min, start_date, start_hour,
@@ -97,7 +98,7 @@ def clean_trips_sql(lines_sql: str | None = None, missing_end: str = "fill") ->
       end_station_id, end_station_name, end_lat, end_lon,
       bike_id, user_type, birth_year, gender,
       2020 - birth_year AS rider_age,
-      {_bracket('(2020 - birth_year)')} AS age_bracket
+      {_bracket('(2020 - birth_year)')} AS age_bracket{extra}
     FROM ({typed_lines_sql(lines_sql, missing_end)}) t
     WHERE overflow IS NULL AND {not_null}
     """
@@ -134,6 +135,31 @@ SELECT source_year, reason, count(*) AS lines FROM (
 """
 
 
+# Cleaned trips that also carry the raw start_time text.
+CLEAN_TRIPS_WITH_START_TIME_SQL = clean_trips_sql(with_start_time=True)
+
+# Cleaning variant that drops trips without an end station id.
+CLEAN_TRIPS_DROP_MISSING_END_SQL = clean_trips_sql(missing_end="drop")
+
+# Lines the cleaning considers, before any fill, without over-long lines.
+CONSIDERED_LINES_SQL = f"SELECT * FROM ({considered_lines_sql()}) l WHERE overflow IS NULL"
+
+FILE_ROW_COUNTS_SQL = f"""
+WITH f AS (SELECT file_path, file_name, TRY_CAST(folder AS INTEGER) AS source_year FROM trip_files
+           WHERE regexp_full_match(folder, '[0-9]{{4}}') AND TRY_CAST(folder AS INTEGER) BETWEEN 2013 AND 2020),
+raw AS (SELECT f.file_name AS source_file, f.source_year, count(*) AS raw_rows
+        FROM trip_records r JOIN f ON r.source_path = f.file_path GROUP BY ALL),
+kept AS (SELECT source_file, source_year, count(*) AS kept_rows FROM ({CLEAN_TRIPS_SQL}) c GROUP BY ALL)
+SELECT raw.source_file, raw.source_year, raw.raw_rows, coalesce(kept.kept_rows, 0) AS kept_rows
+FROM raw LEFT JOIN kept USING (source_file, source_year)
+"""
+
+DROP_MISSING_END_STATION_SQL = f"""
+SELECT source_year, count(*) AS trips, CAST(sum(duration_s) AS DOUBLE) / 60.0 AS total_minutes
+FROM ({CLEAN_TRIPS_DROP_MISSING_END_SQL}) c GROUP BY 1
+"""
+
+
 def over_clean_trips(body: str, clean_sql: str = CLEAN_TRIPS_SQL) -> str:
     """Prefix a query over ``clean_trips`` with the cleaning CTE."""
     body = body.strip()

@@ -7,9 +7,10 @@ needs one), cleans the trips with the shared rules and applies one summary.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclestat.config import DEFAULT_CONFIG, CleaningConfig
-from cyclestat.operators import cleaning, ridership
+from cyclestat.operators import bikes, cleaning, profiling, ridership, segments, stations
 from cyclestat.sources import tables
 
 
@@ -70,3 +71,143 @@ def trip_distance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_percentiles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridership.duration_percentiles_daily(cleaned(spark, data_dir))
+
+
+def rider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.rider_segments(cleaned(spark, data_dir))
+
+
+def rider_segments_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.rider_segments_dense(cleaned(spark, data_dir))
+
+
+def stations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.stations_by_year(cleaned(spark, data_dir))
+
+
+def stations_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.stations(cleaned(spark, data_dir))
+
+
+def distinct_start_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.distinct_station_role(cleaned(spark, data_dir), "start")
+
+
+def stations_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.ordered_stations(stations.stations(cleaned(spark, data_dir)))
+
+
+def station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_versions(cleaned(spark, data_dir))
+
+
+def station_coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_coordinate_drift(cleaned(spark, data_dir))
+
+
+def station_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_departures(cleaned(spark, data_dir), with_coords=True)
+
+
+def station_departures_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_departures(cleaned(spark, data_dir), with_coords=False)
+
+
+def station_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_arrivals(cleaned(spark, data_dir))
+
+
+def station_net_flow_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_net_flow_daily(cleaned(spark, data_dir))
+
+
+def station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.station_flows(cleaned(spark, data_dir))
+
+
+def top_routes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.top_routes_by_year(cleaned(spark, data_dir))
+
+
+def busiest_stations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stations.busiest_stations_by_year(cleaned(spark, data_dir))
+
+
+def bike_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bikes.bike_usage(cleaned(spark, data_dir))
+
+
+def bike_service_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bikes.bike_service_dates(cleaned(spark, data_dir))
+
+
+def bikes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bikes.bikes_by_year(cleaned(spark, data_dir))
+
+
+def bikes_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bikes.bikes_lifetime(cleaned(spark, data_dir))
+
+
+def bike_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bikes.bike_idle_gaps(cleaned(spark, data_dir))
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bikes.bike_relocations(cleaned(spark, data_dir, keep=("start_time",)))
+
+
+def value_counts(spark: SparkSession, data_dir: str, column: str = "birth_year") -> DataFrame:
+    return profiling.value_counts(cleaned(spark, data_dir), column)
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = cleaning.considered_lines(tables.trip_records(spark, data_dir), tables.trip_files(spark, data_dir))
+    return profiling.null_counts(lines.where(F.col("overflow").isNull()))
+
+
+def null_token_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_token_profile(tables.trip_records(spark, data_dir))
+
+
+def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.date_format_profile(tables.trip_records(spark, data_dir))
+
+
+def duplicate_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_trip_rows(tables.trip_records(spark, data_dir))
+
+
+def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.late_trip_rows(cleaned(spark, data_dir))
+
+
+def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.header_variants(tables.trip_files(spark, data_dir))
+
+
+def duplicate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_source_files(tables.trip_files(spark, data_dir))
+
+
+def late_file_deliveries(spark: SparkSession, data_dir: str, days: int = 31) -> DataFrame:
+    return profiling.late_file_deliveries(tables.trip_files(spark, data_dir), days)
+
+
+def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return profiling.preview(ridership.trips_daily(cleaned(spark, data_dir)), ["start_date"], n)
+
+
+def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.file_row_counts(tables.trip_records(spark, data_dir), tables.trip_files(spark, data_dir))
+
+
+def drop_missing_end_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    config = CleaningConfig(missing_end_station="drop")
+    return cleaning.trips_per_year(cleaned(spark, data_dir, config))
+
+
+def cleaning_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.drop_reasons(
+        cleaning.quarantined_lines(tables.trip_records(spark, data_dir), tables.trip_files(spark, data_dir))
+    )
