@@ -22,9 +22,12 @@ def _minutes(seconds_col: str = "duration_s") -> F.Column:
     return (F.sum(seconds_col) / F.lit(60.0)).alias("total_minutes")
 
 
-def trips_daily(trips: DataFrame) -> DataFrame:
-    """Trips and total ride minutes per start date; days without trips are absent."""
-    return trips.groupBy("start_date").agg(F.count(F.lit(1)).alias("trips"), _minutes())
+def trips_daily(trips: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Trips and total ride minutes per start date; days without trips are absent.
+
+    ``by`` adds leading keys, such as source_year for a per-year slice.
+    """
+    return trips.groupBy(*by, "start_date").agg(F.count(F.lit(1)).alias("trips"), _minutes())
 
 
 TRIPS_DAILY_SQL = """
@@ -33,9 +36,9 @@ FROM clean_trips GROUP BY start_date
 """
 
 
-def trips_hourly(trips: DataFrame) -> DataFrame:
+def trips_hourly(trips: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Trips and total ride minutes per start date and start hour."""
-    return trips.groupBy("start_date", "start_hour").agg(
+    return trips.groupBy(*by, "start_date", "start_hour").agg(
         F.count(F.lit(1)).alias("trips"), _minutes()
     )
 

@@ -164,9 +164,9 @@ GROUP BY n.station_id, n.positions
 """
 
 
-def station_departures(trips: DataFrame, with_coords: bool = True) -> DataFrame:
+def station_departures(trips: DataFrame, with_coords: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
     """Departures per start date and start station, keyed by id and rounded position or by id only."""
-    keys = ["start_date", "start_station_id"] + (["start_lat", "start_lon"] if with_coords else [])
+    keys = [*by, "start_date", "start_station_id"] + (["start_lat", "start_lon"] if with_coords else [])
     return trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
 
 
