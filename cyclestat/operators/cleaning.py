@@ -7,6 +7,7 @@ report reads its trips from :func:`clean_trips`.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -229,26 +230,30 @@ def quarantined_lines(
     """
     lines = considered_lines(records, files, config).withColumn("raw_start_time", F.col("start_time"))
     typed = typed_lines(lines, config, keep=("source_path", "raw_start_time"))
-    first_bad = F.coalesce(
-        *[
-            F.when(F.col(typed_name).isNull(), F.lit(raw_name))
-            for raw_name in RAW_TRIP_COLUMNS
-            for typed_name, rn in _REQUIRED
-            if rn == raw_name
-        ]
-    )
-    reason = F.when(F.col("overflow").isNotNull(), F.lit("too_many_fields")).otherwise(first_bad)
     return (
         typed.select(
             "source_path",
             "source_year",
             F.col("raw_start_time").alias("start_time"),
-            reason.alias("reason"),
+            _reason().alias("reason"),
         )
         .where(F.col("reason").isNotNull())
     )
 
 
+def _reason() -> Column:
+    """'too_many_fields', else the first raw column (file order) that fails; null if the line is kept."""
+    first_bad = F.coalesce(
+        *[
+            F.when(F.col(typed_name).isNull(), F.lit(raw_name))
+            for raw_name in RAW_TRIP_COLUMNS
+            for typed_name, rn in _REQUIRED
+            if rn == raw_name
+        ]
+    )
+    return F.when(F.col("overflow").isNotNull(), F.lit("too_many_fields")).otherwise(first_bad)
+
+
 def drop_reasons(quarantine: DataFrame) -> DataFrame:
     """Quarantined lines per source year and reason."""
     return quarantine.groupBy("source_year", "reason").agg(F.count(F.lit(1)).alias("lines"))
@@ -289,3 +294,21 @@ def trips_per_year(trips: DataFrame) -> DataFrame:
     return trips.groupBy("source_year").agg(
         F.count(F.lit(1)).alias("trips"), (F.sum("duration_s") / F.lit(60.0)).alias("total_minutes")
     )
+
+
+def write_clean_and_quarantine(records: DataFrame, files: DataFrame, out_dir: str, spark) -> DataFrame:
+    """Write ``<out_dir>/trips`` (cleaned trips, Parquet) and ``<out_dir>/quarantine``
+    (dropped lines with their reason); return the quarantine as written."""
+    config = DEFAULT_CONFIG
+    lines = considered_lines(records, files, config).withColumn("raw_start_time", F.col("start_time"))
+    typed = typed_lines(lines, config, keep=("source_path", "raw_start_time")).withColumn("reason", _reason())
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = typed.where(F.col("reason").isNull())
+        _finish(kept, config, ()).write.mode("overwrite").parquet(f"{out_dir}/trips")
+        typed.where(F.col("reason").isNotNull()).select(
+            "source_path", F.col("raw_start_time").alias("start_time"), "reason", "source_year"
+        ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    finally:
+        typed.unpersist()
+    return spark.read.parquet(f"{out_dir}/quarantine").select("source_path", "start_time", "reason")

@@ -160,6 +160,22 @@ FROM ({CLEAN_TRIPS_DROP_MISSING_END_SQL}) c GROUP BY 1
 """
 
 
+# Daily summary over the sample folder only.
+DRY_RUN_SAMPLE_FOLDER_SQL = f"""
+SELECT start_date, count(*) AS trips, CAST(sum(duration_s) AS DOUBLE) / 60.0 AS total_minutes
+FROM ({clean_trips_sql(considered_lines_sql("folder = '9999'"))}) c GROUP BY 1
+"""
+
+# Daily summaries of two years' files stacked, as the append job stores them.
+APPEND_SUMMARY_SQL = f"""
+SELECT start_date, count(*) AS trips, CAST(sum(duration_s) AS DOUBLE) / 60.0 AS total_minutes
+FROM ({CLEAN_TRIPS_SQL}) c WHERE source_year = 2014 GROUP BY 1
+UNION ALL
+SELECT start_date, count(*) AS trips, CAST(sum(duration_s) AS DOUBLE) / 60.0 AS total_minutes
+FROM ({CLEAN_TRIPS_SQL}) c WHERE source_year = 2015 GROUP BY 1
+"""
+
+
 def over_clean_trips(body: str, clean_sql: str = CLEAN_TRIPS_SQL) -> str:
     """Prefix a query over ``clean_trips`` with the cleaning CTE."""
     body = body.strip()

@@ -6,11 +6,16 @@ needs one), cleans the trips with the shared rules and applies one summary.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestat.config import DEFAULT_CONFIG, CleaningConfig
 from cyclestat.operators import bikes, cleaning, profiling, ridership, segments, stations
+from cyclestat.plans import imports
+from cyclestat.session import checkpoint_dir
 from cyclestat.sources import tables
 
 
@@ -211,3 +216,33 @@ def cleaning_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_reasons(
         cleaning.quarantined_lines(tables.trip_records(spark, data_dir), tables.trip_files(spark, data_dir))
     )
+
+
+def clean_trips_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write cleaned trips and quarantined lines (with reasons) to ``out_dir``; return the quarantine.
+
+    The typed lines are computed once and persisted, then split into the two
+    tables, so the raw input is read a single time.
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "quarantine")
+    records, files = tables.trip_records(spark, data_dir), tables.trip_files(spark, data_dir)
+    return cleaning.write_clean_and_quarantine(records, files, out_dir, spark)
+
+
+def dry_run_sample_folder(spark: SparkSession, data_dir: str, folder: str = "9999") -> DataFrame:
+    """Daily summary over the sample folder's trips only; writes nothing."""
+    config = CleaningConfig(folders=(folder,))
+    return ridership.trips_daily(cleaned(spark, data_dir, config))
+
+
+def append_summary(
+    spark: SparkSession, data_dir: str, first_year: int = 2014, second_year: int = 2015, table_path: str | None = None
+) -> DataFrame:
+    """Create a daily summary table from one year's files, append a second year's, read it back."""
+    table_path = table_path or fresh_output_dir(spark, "append-summary")
+    return imports.append_summary(cleaned(spark, data_dir), first_year, second_year, table_path, spark)
+
+
+def fresh_output_dir(spark: SparkSession, name: str) -> str:
+    """A new folder name under the session's checkpoint folder for a job's own output."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
