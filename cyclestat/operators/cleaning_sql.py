@@ -179,6 +179,8 @@ FROM ({CLEAN_TRIPS_SQL}) c WHERE source_year = 2015 GROUP BY 1
 def over_clean_trips(body: str, clean_sql: str = CLEAN_TRIPS_SQL) -> str:
     """Prefix a query over ``clean_trips`` with the cleaning CTE."""
     body = body.strip()
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE clean_trips AS ({clean_sql}),\n{body[14:]}"
     if body[:4].upper() == "WITH":
         return f"WITH clean_trips AS ({clean_sql}),\n{body[4:]}"
     return f"WITH clean_trips AS ({clean_sql})\n{body}"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestat.config import DEFAULT_CONFIG, CleaningConfig
-from cyclestat.operators import bikes, cleaning, profiling, ridership, segments, stations
+from cyclestat.operators import bikes, cleaning, graph, learning, profiling, ridership, segments, sketches, stations
 from cyclestat.plans import imports
 from cyclestat.session import checkpoint_dir
 from cyclestat.sources import tables
@@ -246,3 +246,42 @@ def append_summary(
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new folder name under the session's checkpoint folder for a job's own output."""
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def approx_distinct_bikes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_bikes_daily(cleaned(spark, data_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_duration_quantiles(cleaned(spark, data_dir))
+
+
+def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_routes(cleaned(spark, data_dir))
+
+
+def sample_trips_by_year(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return sketches.sample_trips_by_year(cleaned(spark, data_dir), fraction, seed)
+
+
+def station_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return graph.connected_components(cleaned(spark, data_dir))
+
+
+def station_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return graph.pagerank(cleaned(spark, data_dir))
+
+
+def station_hops_from_hub(spark: SparkSession, data_dir: str, hub: int = 3006) -> DataFrame:
+    checkpoint_dir(spark)
+    return graph.hops_from(cleaned(spark, data_dir), hub)
+
+
+def user_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.user_type_classifier(spark, cleaned(spark, data_dir))
+
+
+def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.station_demand_forecast(cleaned(spark, data_dir))
