@@ -21,9 +21,13 @@ def _col(c: Column | str) -> Column:
 
 
 def is_missing(c: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """True when the text is null or exactly one of the missing-value tokens."""
+    """True when the text is null or exactly one of the missing-value tokens.
+
+    The membership test runs as a loop over a literal array, which keeps the
+    generated code small when it is applied to every raw column.
+    """
     c = _col(c)
-    return c.isNull() | c.isin(list(tokens))
+    return c.isNull() | F.array_contains(F.array(*[F.lit(t) for t in tokens]), c)
 
 
 def null_if_missing(c: Column | str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -56,13 +60,60 @@ def date_text(c: Column | str) -> Column:
     return F.substring_index(_col(c), " ", 1)
 
 
-def parse_start_date(c: Column | str, formats: Sequence[str] = ("yyyy-MM-dd", "M/d/yyyy")) -> Column:
-    """Parse the date part of a start time, trying each format in order.
+def _all_digits(c: Column) -> Column:
+    return (F.length(c) > 0) & (F.translate(c, "0123456789", "") == "")
+
+
+def parse_date_text(text: Column | str) -> Column:
+    """Parse a date written yyyy-MM-dd or M/d/yyyy (one or two digit month and day).
 
-    Impossible dates such as 2015-02-30 and unknown spellings give null.
+    Both spellings are checked for their exact shape and then rewritten as
+    yyyy-MM-dd for Spark's string-to-date cast, which parses without a
+    formatter object or exceptions. Impossible dates such as 2015-02-30 and
+    any other spelling give null.
     """
-    text = date_text(c)
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
+    text = _col(text)
+    iso = F.when(
+        (F.length(text) == 10)
+        & _all_digits(F.concat(F.substring(text, 1, 4), F.substring(text, 6, 2), F.substring(text, 9, 2)))
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-"),
+        text,
+    )
+    parts = F.split(text, "/")
+    month, day, year = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
+    month_first = F.when(
+        (F.size(parts) == 3)
+        & _all_digits(month) & (F.length(month) <= 2)
+        & _all_digits(day) & (F.length(day) <= 2)
+        & _all_digits(year) & (F.length(year) == 4),
+        F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")),
+    )
+    return F.when(text.contains("/"), month_first).otherwise(iso).try_cast("date")
+
+
+def parse_start_date(c: Column | str) -> Column:
+    """Date of a start time text: the part before its first blank, parsed by :func:`parse_date_text`."""
+    return parse_date_text(date_text(c))
+
+
+def hour_digits(c: Column | str) -> Column:
+    """The text between the first blank and the next colon of a start time.
+
+    Null when there is no blank or no colon after it.
+    """
+    c = _col(c)
+    blank = F.instr(c, " ")
+    rest = F.substring(c, blank + 1, 1 << 30)
+    colon = F.instr(rest, ":")
+    return F.when((blank > 0) & (colon > 0), F.substring(rest, 1, colon - 1))
+
+
+def hour_from_digits(digits: Column | str) -> Column:
+    """Hour 0-23 from its text, which must be digits only; null otherwise."""
+    digits = _col(digits)
+    hour = F.when(_all_digits(digits), digits.try_cast("int"))
+    return F.when(hour.between(0, 23), hour)
 
 
 def start_hour(c: Column | str) -> Column:
@@ -70,9 +121,7 @@ def start_hour(c: Column | str) -> Column:
 
     '7:57' and '07:57' both give 7; anything outside 0-23 gives null.
     """
-    digits = F.regexp_extract(_col(c), r"^[^ ]* ([0-9]+):", 1)
-    hour = F.when(digits != "", digits.try_cast("int"))
-    return F.when((hour >= 0) & (hour <= 23), hour)
+    return hour_from_digits(hour_digits(c))
 
 
 def time_of_day_seconds(c: Column | str) -> Column:

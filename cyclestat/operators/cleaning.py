@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from cyclestat.config import DEFAULT_CONFIG, RAW_TRIP_COLUMNS, CleaningConfig
 from cyclestat.functions.columns import (
     age_bracket,
+    date_text,
     file_yearmonth,
+    hour_digits,
+    hour_from_digits,
     is_missing,
     lenient_int,
     lenient_long,
     null_if_missing,
-    parse_start_date,
+    parse_date_text,
     round_coord,
-    start_hour,
 )
 from cyclestat.operators.joins import join_small
 
@@ -82,9 +84,24 @@ def considered_lines(
     side is never shuffled.
     """
     listing = eligible_files(files, config)
-    return join_small(
-        records, listing.withColumnRenamed("file_path", "source_path"), "source_path", "inner"
-    )
+    lines = join_small(records, listing.withColumnRenamed("file_path", "source_path"), "source_path", "inner")
+    return spread_small_input(lines)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A small input stored as one large Parquet row group is read by a single
+    task; cleaning is CPU-bound, so it is spread first. A large input already
+    has at least as many partitions as cores and is left untouched (no
+    shuffle). Streaming inputs are never repartitioned here.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _typed_fields(config: CleaningConfig) -> dict[str, Column]:
@@ -106,12 +123,11 @@ def _typed_fields(config: CleaningConfig) -> dict[str, Column]:
         F.lit(config.default_birth_year),
     ).otherwise(lenient_int(birth_raw))
 
-    start_text = nim("start_time")
     d = config.coord_decimals
     return {
         "duration_s": lenient_long(nim("duration_s")),
-        "start_date": parse_start_date(start_text),
-        "start_hour": start_hour(start_text),
+        "start_date": parse_date_text(F.col("_date_text")),
+        "start_hour": hour_from_digits(F.col("_hour_digits")),
         "stop_time": nim("stop_time"),
         "start_station_id": station_id("start_station_id", False),
         "start_station_name": nim("start_station_name"),
@@ -154,7 +170,15 @@ def typed_lines(lines: DataFrame, config: CleaningConfig = DEFAULT_CONFIG, keep:
     ``keep`` names raw columns carried along unchanged (for example start_time).
     """
     typed = _typed_fields(config)
-    return lines.select(
+    start_text = null_if_missing(F.col("start_time"), config.missing_tokens)
+    # The start time's date and hour texts are cut out once, in their own
+    # projection, and reused by the typed fields.
+    texts = lines.select(
+        "*",
+        date_text(start_text).alias("_date_text"),
+        hour_digits(start_text).alias("_hour_digits"),
+    )
+    return texts.select(
         "source_file",
         "source_year",
         *[F.col(k) for k in keep],
@@ -193,16 +217,31 @@ def _finish(typed: DataFrame, config: CleaningConfig, keep: tuple[str, ...]) ->
 def clean_lines(
     lines: DataFrame, config: CleaningConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Clean already-scoped raw lines (source_file, source_year and the raw fields)."""
+    """Clean already-scoped raw lines (source_file, source_year and the raw fields).
+
+    A line is kept when it has no extra fields and every required typed field
+    is present. The drop is expressed as ``inline`` of a one-element array that
+    is null for a dropped line, rather than as a Filter: Catalyst would push a
+    Filter below the typed projection and evaluate every typed expression a
+    second time inside it, doubling the generated code of the scan stage.
+    """
     if "overflow" not in lines.columns:
         lines = lines.withColumn("overflow", F.lit(None).cast("string"))
-    typed = typed_lines(lines, config, keep)
-    kept = typed.where(F.col("overflow").isNull()).na.drop(
-        how="any", subset=sorted({name for name, _ in _REQUIRED})
+    typed = typed_lines(lines, config, keep).where(F.col("overflow").isNull())
+    fields = [c for c in typed.columns if c != "overflow"]
+    complete = F.reduce(
+        F.array(*[F.col(name).isNotNull() for name in _required_fields()]),
+        F.lit(True),
+        lambda acc, ok: acc & ok,
     )
+    kept = typed.select(F.inline(F.when(complete, F.array(F.struct(*fields)))))
     return _finish(kept, config, keep)
 
 
+def _required_fields() -> list[str]:
+    return sorted({name for name, _ in _REQUIRED})
+
+
 def clean_trips(
     records: DataFrame,
     files: DataFrame,
@@ -279,7 +318,7 @@ def file_row_counts(
         F.col("whole")
         & F.col("overflow").isNull()
         & F.reduce(
-            F.array(*[F.col(name).isNotNull() for name in sorted({n for n, _ in _REQUIRED})]),
+            F.array(*[F.col(name).isNotNull() for name in _required_fields()]),
             F.lit(True),
             lambda acc, x: acc & x,
         )

@@ -32,25 +32,30 @@ def rider_segments_dense(trips: DataFrame, edges: tuple[int, ...] = AGE_EDGES) -
     """Full segment grid per source year, empty cells holding 0 trips.
 
     For each year the grid is every start date x gender x user type seen in
-    that year's trips, times every age bracket. The occupied cells come from
-    one aggregation; the grid is built from the per-year distinct domains
-    (a few hundred dates, a handful of genders and user types) and the brackets
-    are added with ``explode`` of a literal array, so trip rows are never
-    paired with each other.
+    that year's trips, times every age bracket.
+
+    One aggregation over the trips feeds both the occupied cells and the
+    per-year domains (trips without a bracket still contribute their date,
+    gender and user type), so the trips are scanned and cleaned once. Each
+    year's domains are small sets bounded by the calendar and the code lists
+    (not by trip volume); the grid is their ``explode`` product per year, so
+    no join pairs rows, and it meets the occupied cells in one keyed join.
     """
-    cells = (
-        trips.where(F.col("age_bracket").isNotNull())
-        .groupBy("source_year", *SEGMENT_KEYS)
-        .agg(F.count(F.lit(1)).alias("trips"))
+    base = trips.groupBy("source_year", *SEGMENT_KEYS).agg(F.count(F.lit(1)).alias("trips"))
+    cells = base.where(F.col("age_bracket").isNotNull())
+    # collect_list (not collect_set) keeps Catalyst from dropping ``base`` as a
+    # redundant aggregate, so both branches share its exchange and one scan.
+    domains = base.groupBy("source_year").agg(
+        F.array_distinct(F.collect_list("start_date")).alias("dates"),
+        F.array_distinct(F.collect_list("gender")).alias("genders"),
+        F.array_distinct(F.collect_list("user_type")).alias("user_types"),
     )
-    dates = trips.select("source_year", "start_date").distinct()
-    genders = trips.select("source_year", "gender").distinct()
-    user_types = trips.select("source_year", "user_type").distinct()
     labels = F.array(*[F.lit(x) for x in age_bracket_labels(edges)])
     grid = (
-        dates.join(genders, "source_year")
-        .join(user_types, "source_year")
-        .withColumn("age_bracket", F.explode(labels))
+        domains.select("source_year", F.explode("dates").alias("start_date"), "genders", "user_types")
+        .select("source_year", "start_date", F.explode("genders").alias("gender"), "user_types")
+        .select("source_year", "start_date", "gender", F.explode("user_types").alias("user_type"))
+        .select("source_year", "start_date", "gender", "user_type", F.explode(labels).alias("age_bracket"))
     )
     keys = ["source_year", *SEGMENT_KEYS]
     return grid.join(cells, keys, "left").select(

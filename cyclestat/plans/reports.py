@@ -16,6 +16,7 @@ from cyclestat.config import DEFAULT_CONFIG, CleaningConfig
 from cyclestat.operators import bikes, cleaning, graph, learning, profiling, ridership, segments, sketches, stations
 from cyclestat.plans import imports
 from cyclestat.session import checkpoint_dir
+from cyclestat.sources import files as delivered
 from cyclestat.sources import tables
 
 
@@ -285,3 +286,10 @@ def user_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.station_demand_forecast(cleaned(spark, data_dir))
+
+
+def scan_year_range(
+    spark: SparkSession, data_dir: str, first_year: int = 2013, last_year: int = 2020, pattern: str = "*bikeshare*"
+) -> DataFrame:
+    """Files of the listing an import of first..last would read (year folders only, name glob)."""
+    return delivered.scan_year_range(tables.trip_files(spark, data_dir), first_year, last_year, pattern)

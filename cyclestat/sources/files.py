@@ -251,3 +251,10 @@ def scan_rejects(decoded: DataFrame) -> DataFrame:
         .select("file_path", F.lit("too_many_fields").alias("reason"), "lines")
     )
     return unreadable.unionByName(too_long)
+
+
+SCAN_YEAR_RANGE_SQL = """
+SELECT file_path, CAST(folder AS INTEGER) AS source_year FROM trip_files
+WHERE regexp_full_match(folder, '[0-9]{4}') AND CAST(folder AS INTEGER) BETWEEN 2013 AND 2020
+  AND file_name LIKE '%bikeshare%'
+"""
