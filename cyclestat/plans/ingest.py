@@ -97,7 +97,7 @@ def ingest_new_files(
                 .where(F.coalesce(F.col("errors"), F.lit(0)) == 0)
                 .select("file_path", "landed_at", F.coalesce(F.col("raw_rows"), F.lit(0).cast("long")).alias("raw_rows"))
             )
-            entries.write.mode("append").parquet(ledger_dir)
+            append_ledger(entries, ledger_dir)
         finally:
             decoded.unpersist()
     finally:
@@ -105,6 +105,11 @@ def ingest_new_files(
     return read_ledger(spark, ledger_dir)
 
 
+def append_ledger(entries: DataFrame, ledger_dir: str) -> None:
+    """Record loaded files; the last step of a run, after their trips are stored."""
+    entries.write.mode("append").parquet(ledger_dir)
+
+
 def ledger_paths(base: str) -> tuple[str, str]:
     """Trip table and ledger folders under one base folder."""
     return os.path.join(base, "trips"), os.path.join(base, "ledger")
