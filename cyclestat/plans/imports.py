@@ -129,7 +129,7 @@ def _load_years(
     decoded = decoded_lines(spark, landing_root, years).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary.write_table(delivered.scan_rejects(decoded), _path(out_dir, "_rejects"), mode="overwrite")
-        trips = cleaning.clean_lines(delivered.raw_lines(decoded), config).persist(StorageLevel.MEMORY_AND_DISK)
+        trips = cleaning.clean_lines(delivered.raw_lines(decoded, normalise=False), config).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for name, table in yearly_slices(trips).items():
                 summary.write_table(table, _table_dir(out_dir, name), mode="overwrite", partition_by="source_year")

@@ -76,7 +76,7 @@ def ingest_new_files(
             return read_ledger(spark, ledger_dir)
         decoded = delivered.read_delivered_lines(spark, pending).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            trips = cleaning.clean_lines(delivered.raw_lines(decoded), config)
+            trips = cleaning.clean_lines(delivered.raw_lines(decoded, normalise=False), config)
             (
                 trips.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

@@ -8,6 +8,13 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+# Largest generated method Spark keeps in whole-stage code generation. HotSpot
+# does not JIT-compile methods over 8000 bytecodes, so a wider stage (such as
+# the fifteen-field cleaning projection) runs faster through Spark's
+# expression-level code generation than as one interpreted method.
+HUGE_METHOD_LIMIT = "8000"
+
+
 def local_session(cores: int = 8, app: str = "cyclestat") -> SparkSession:
     """A local session tuned for small inputs: few shuffle partitions, adaptive
     execution on, UI off, UTC session time zone."""
@@ -23,6 +30,7 @@ def local_session(cores: int = 8, app: str = "cyclestat") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.codegen.hugeMethodLimit", HUGE_METHOD_LIMIT)
         .getOrCreate()
     )
 

@@ -20,10 +20,11 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -33,6 +34,10 @@ from cyclestat.functions.columns import base_name, glob_to_regex, null_if_missin
 
 FIELD_COUNT = len(RAW_TRIP_COLUMNS)
 
+# The archive decoder runs in Python workers; shipping this module's functions
+# by value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Columns of decoded lines: landing-relative path, the fifteen fields as text,
 # the text after the fifteenth field (null for well-formed lines) and, for
 # reject rows only, the reason the file could not be read.
@@ -117,8 +122,32 @@ def _field_count(line: F.Column) -> F.Column:
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Fields of raw CSV lines (source_path, line, file_error) in the decoded-line layout.
+
+    Fields bind by position through ``from_csv``; a line with more than
+    fifteen fields keeps its text in ``overflow``. Reject rows (file_error set)
+    pass through with null fields.
+    """
+    schema = ", ".join(f"{c} string" for c in RAW_TRIP_COLUMNS)
+    parsed = lines.select(
+        "source_path",
+        F.from_csv("line", schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("f"),
+        F.when(_field_count(F.col("line")) > FIELD_COUNT, F.col("line")).alias("overflow"),
+        "file_error",
+    )
+    return parsed.select(
+        "source_path", *[F.col(f"f.{c}").alias(c) for c in RAW_TRIP_COLUMNS], "overflow", "file_error"
+    )
+
+
 def read_plain_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Lines of plain CSV files (header dropped) in the decoded-line layout."""
+    """Lines of plain CSV files (header dropped) in the decoded-line layout.
+
+    Spark's CSV reader splits large files across tasks and drops each file's
+    header; every line is kept whole (no quoting, an unused separator) and
+    parsed by :func:`parse_lines`.
+    """
     if not paths:
         return spark.createDataFrame([], LINE_SCHEMA)
     lines = (
@@ -129,20 +158,13 @@ def read_plain_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(list(paths))
-        .select(F.col("line"), relative_path(F.col("_metadata.file_path")).alias("source_path"))
-    )
-    schema = ", ".join(f"{c} string" for c in RAW_TRIP_COLUMNS)
-    parsed = lines.select(
-        "source_path",
-        F.from_csv("line", schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("f"),
-        F.when(_field_count(F.col("line")) > FIELD_COUNT, F.col("line")).alias("overflow"),
-    )
-    return parsed.select(
-        "source_path",
-        *[F.col(f"f.{c}").alias(c) for c in RAW_TRIP_COLUMNS],
-        "overflow",
-        F.lit(None).cast("string").alias("file_error"),
+        .select(
+            relative_path(F.col("_metadata.file_path")).alias("source_path"),
+            F.col("line"),
+            F.lit(None).cast("string").alias("file_error"),
+        )
     )
+    return parse_lines(lines)
 
 
 def _is_data_member(name: str) -> bool:
@@ -154,52 +176,66 @@ def _is_data_member(name: str) -> bool:
     )
 
 
-def _decode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["source_path", *RAW_TRIP_COLUMNS, "overflow", "file_error"]
-    for batch in batches:
-        for path, content in zip(batch["source_path"], batch["content"]):
+def _archive_lines(batches):
+    """Inflate each archive and yield its CSV members' lines (header dropped) as Arrow batches.
+
+    A damaged archive (bad central directory or checksum) yields one row with
+    ``file_error`` set and no lines.
+    """
+    import pyarrow as pa
+
+    def batch(paths, lines, errors):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(paths, pa.string()), pa.array(lines, pa.string()), pa.array(errors, pa.string())],
+            ["source_path", "line", "file_error"],
+        )
+
+    for record_batch in batches:
+        for path, content in zip(record_batch.column(0).to_pylist(), record_batch.column(1).to_pylist()):
             try:
                 archive = zipfile.ZipFile(io.BytesIO(content))
                 if archive.testzip() is not None:
                     raise zipfile.BadZipFile("checksum mismatch")
                 members = [m for m in archive.namelist() if _is_data_member(m)]
             except (zipfile.BadZipFile, EOFError, ValueError, OSError) as exc:
-                yield pd.DataFrame([[path] + [None] * (FIELD_COUNT + 1) + [f"unreadable_file: {exc}"]], columns=cols)
+                yield batch([path], [None], [f"unreadable_file: {exc}"])
                 continue
-            rows: list[list] = []
             for member in members:
                 with archive.open(member) as raw:
-                    reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
-                    next(reader, None)
-                    for fields in reader:
-                        if not fields:
-                            continue
-                        if len(fields) > FIELD_COUNT:
-                            overflow = "," + ",".join(fields[FIELD_COUNT:])
-                            fields = fields[:FIELD_COUNT]
-                        else:
-                            overflow = None
-                            fields = fields + [None] * (FIELD_COUNT - len(fields))
-                        rows.append([path, *fields, overflow, None])
-                        if len(rows) >= _BATCH_ROWS:
-                            yield pd.DataFrame(rows, columns=cols)
-                            rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=cols)
+                    text = io.TextIOWrapper(raw, encoding="utf-8", newline=None)
+                    next(text, None)
+                    out: list[str] = []
+                    for line in text:
+                        line = line.rstrip("\n")
+                        if line:
+                            out.append(line)
+                        if len(out) >= _BATCH_ROWS:
+                            yield batch([path] * len(out), out, [None] * len(out))
+                            out = []
+                    if out:
+                        yield batch([path] * len(out), out, [None] * len(out))
 
 
 def read_zipped_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Lines of the CSV members of zip archives, plus one reject row per damaged archive.
 
-    Archive members that are not CSV data (such as ``__MACOSX/._*`` entries)
-    are ignored.
+    Archives cannot be split, so each is inflated whole by one Python task
+    (``mapInArrow``); only raw lines cross back to the JVM, where
+    :func:`parse_lines` binds fields exactly as for plain files. Members that
+    are not CSV data (such as ``__MACOSX/._*`` entries) are ignored. When the
+    archives arrive in fewer partitions than there are archives and cores,
+    they are spread first so that archives inflate in parallel.
     """
     if not paths:
         return spark.createDataFrame([], LINE_SCHEMA)
     archives = spark.read.format("binaryFile").load(list(paths)).select(
         relative_path(F.col("path")).alias("source_path"), "content"
     )
-    return archives.mapInPandas(_decode_archives, LINE_SCHEMA)
+    wanted = min(len(paths), spark.sparkContext.defaultParallelism)
+    if archives.rdd.getNumPartitions() < wanted:
+        archives = archives.repartition(wanted)
+    lines = archives.mapInArrow(_archive_lines, "source_path string, line string, file_error string")
+    return parse_lines(lines)
 
 
 def normalise_missing(lines: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -221,19 +257,19 @@ def read_delivered_lines(spark: SparkSession, listing: DataFrame) -> DataFrame:
     return read_plain_csv(spark, plain).unionByName(read_zipped_csv(spark, zipped))
 
 
-def raw_lines(decoded: DataFrame) -> DataFrame:
+def raw_lines(decoded: DataFrame, normalise: bool = True) -> DataFrame:
     """Loadable lines: from readable files, with at most fifteen fields.
 
     Adds source_file (base name) and source_year (folder as an integer).
+    With ``normalise`` missing-value tokens become null; the cleaning applies
+    the same rule itself, so it can take the lines without it.
     """
-    good = decoded.where(F.col("file_error").isNull() & F.col("overflow").isNull())
-    return normalise_missing(
-        good.select(
-            base_name(F.col("source_path")).alias("source_file"),
-            F.element_at(F.split("source_path", "/"), -2).try_cast("int").alias("source_year"),
-            *RAW_TRIP_COLUMNS,
-        )
+    good = decoded.where(F.col("file_error").isNull() & F.col("overflow").isNull()).select(
+        base_name(F.col("source_path")).alias("source_file"),
+        F.element_at(F.split("source_path", "/"), -2).try_cast("int").alias("source_year"),
+        *RAW_TRIP_COLUMNS,
     )
+    return normalise_missing(good) if normalise else good
 
 
 def scan_rejects(decoded: DataFrame) -> DataFrame:
