@@ -127,18 +127,39 @@ def bike_relocations(trips_with_text: DataFrame) -> DataFrame:
     count once. Each bike's trips are ordered by start instant, ties by end
     then start station id; a relocation is a consecutive pair where the later
     start id differs from the earlier end id, neither being 0.
+
+    Since the instant starts with the date, consecutive pairs either share a
+    day or join the last trip of one active day to the first of the next. Pairs
+    within a day are ordered in windows keyed by (bike, day), so a bike with a
+    very large share of all trips is still spread over its days; each day's
+    first start and last end are kept with ``min_by``/``max_by``, and only
+    these per-day rows (at most one per calendar day) are ordered per bike.
     """
-    trip_cols = [c for c in trips_with_text.columns]
-    distinct = trips_with_text.select(*trip_cols).distinct().withColumn(
-        "instant", start_instant_seconds(trips_with_text)
+    trips = trips_with_text.distinct().withColumn("instant", start_instant_seconds(trips_with_text))
+    order = F.struct("instant", "end_station_id", "start_station_id")
+
+    def moved(start_id: F.Column, prev_end: F.Column) -> F.Column:
+        return (start_id != prev_end) & (start_id != 0) & (prev_end != 0)
+
+    within = Window.partitionBy("bike_id", "start_date").orderBy("instant", "end_station_id", "start_station_id")
+    days = (
+        trips.withColumn("prev_end", F.lag("end_station_id").over(within))
+        .groupBy("bike_id", "start_date")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(moved(F.col("start_station_id"), F.col("prev_end"))).alias("within_day"),
+            F.min_by("start_station_id", order).alias("first_start"),
+            F.max_by("end_station_id", order).alias("last_end"),
+        )
     )
-    w = Window.partitionBy("bike_id").orderBy("instant", "end_station_id", "start_station_id")
-    prev_end = F.lag("end_station_id").over(w)
-    moved = (F.col("start_station_id") != F.col("prev_end")) & (F.col("start_station_id") != 0) & (F.col("prev_end") != 0)
+    across = Window.partitionBy("bike_id").orderBy("start_date")
     return (
-        distinct.withColumn("prev_end", prev_end)
+        days.withColumn("prev_day_end", F.lag("last_end").over(across))
         .groupBy("bike_id")
-        .agg(F.count(F.lit(1)).alias("trips"), F.count_if(moved).alias("relocations"))
+        .agg(
+            F.sum("trips").alias("trips"),
+            (F.sum("within_day") + F.count_if(moved(F.col("first_start"), F.col("prev_day_end")))).alias("relocations"),
+        )
     )
 
 
