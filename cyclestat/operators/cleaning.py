@@ -217,18 +217,22 @@ def _finish(typed: DataFrame, config: CleaningConfig, keep: tuple[str, ...]) ->
 def clean_lines(
     lines: DataFrame, config: CleaningConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Clean already-scoped raw lines (source_file, source_year and the raw fields).
-
-    A line is kept when it has no extra fields and every required typed field
-    is present. The drop is expressed as ``inline`` of a one-element array that
-    is null for a dropped line, rather than as a Filter: Catalyst would push a
-    Filter below the typed projection and evaluate every typed expression a
-    second time inside it, doubling the generated code of the scan stage.
-    """
+    """Clean already-scoped raw lines (source_file, source_year and the raw fields)."""
     if "overflow" not in lines.columns:
         lines = lines.withColumn("overflow", F.lit(None).cast("string"))
-    typed = typed_lines(lines, config, keep).where(F.col("overflow").isNull())
-    fields = [c for c in typed.columns if c != "overflow"]
+    return complete_trips(typed_lines(lines, config, keep), config, keep)
+
+
+def complete_trips(typed: DataFrame, config: CleaningConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed lines to cleaned trips: keep lines without extra fields whose required fields are all present.
+
+    The drop is expressed as ``inline`` of a one-element array that is null
+    for a dropped line, rather than as a Filter: Catalyst would push a Filter
+    below the typed projection and evaluate every typed expression a second
+    time inside it, doubling the generated code of the scan stage.
+    """
+    typed = typed.where(F.col("overflow").isNull())
+    fields = ["source_file", "source_year", *keep, *_typed_fields(config).keys()]
     complete = F.reduce(
         F.array(*[F.col(name).isNotNull() for name in _required_fields()]),
         F.lit(True),

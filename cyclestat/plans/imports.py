@@ -19,7 +19,8 @@ rerun or a one-year reload never appends twice.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -112,11 +113,21 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return summary.read_table(spark, _path(out_dir, name), summary.TABLE_SCHEMAS[name])
 
 
+def run_concurrently(actions: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark actions as concurrent jobs (one driver thread each).
+
+    Small summary writes are short jobs; submitted together they share the
+    cluster instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        return [f.result() for f in [pool.submit(a) for a in actions]]
+
+
 def _rebuild_consolidated(spark: SparkSession, out_dir: str) -> None:
-    for name in DATE_KEYED:
-        merged = merge_date_slices(spark, out_dir, name)
-        summary.write_table(merged, _path(out_dir, name), mode="overwrite")
-    consolidate_stations(spark, out_dir)
+    def rebuild(name: str):
+        return lambda: summary.write_table(merge_date_slices(spark, out_dir, name), _path(out_dir, name), mode="overwrite")
+
+    run_concurrently([rebuild(name) for name in DATE_KEYED] + [lambda: consolidate_stations(spark, out_dir)])
 
 
 def _load_years(
@@ -126,17 +137,24 @@ def _load_years(
     years: Sequence[int],
     config: CleaningConfig,
 ) -> None:
-    decoded = decoded_lines(spark, landing_root, years).persist(StorageLevel.MEMORY_AND_DISK)
+    # Each delivered line is decoded and typed once; rejects and trips both
+    # come from this one cached table.
+    stamped = delivered.stamped_lines(decoded_lines(spark, landing_root, years))
+    typed = cleaning.typed_lines(stamped, config, keep=("source_path", "file_error"))
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        summary.write_table(delivered.scan_rejects(decoded), _path(out_dir, "_rejects"), mode="overwrite")
-        trips = cleaning.clean_lines(delivered.raw_lines(decoded, normalise=False), config).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for name, table in yearly_slices(trips).items():
-                summary.write_table(table, _table_dir(out_dir, name), mode="overwrite", partition_by="source_year")
-        finally:
-            trips.unpersist()
+        rejects = delivered.scan_rejects(typed)
+        trips = cleaning.complete_trips(typed.where(F.col("file_error").isNull()), config)
+        writes = [lambda: summary.write_table(rejects, _path(out_dir, "_rejects"), mode="overwrite")]
+        for name, table in yearly_slices(trips).items():
+            writes.append(
+                lambda name=name, table=table: summary.write_table(
+                    table, _table_dir(out_dir, name), mode="overwrite", partition_by="source_year"
+                )
+            )
+        run_concurrently(writes)
     finally:
-        decoded.unpersist()
+        typed.unpersist()
     _rebuild_consolidated(spark, out_dir)
 
 
@@ -156,7 +174,8 @@ def import_trips(
     Returns one row per written table with its row count.
     """
     _load_years(spark, landing_root, out_dir, years, config)
-    return _counts(spark, [(name, read_output(spark, out_dir, name).count()) for name in IMPORT_TABLES])
+    counted = run_concurrently([lambda name=name: read_output(spark, out_dir, name).count() for name in IMPORT_TABLES])
+    return _counts(spark, list(zip(IMPORT_TABLES, counted)))
 
 
 def import_trip_year(
@@ -169,11 +188,12 @@ def import_trip_year(
     """Reload one year: replace only its partition of each yearly table, then rebuild the
     consolidated tables. Returns each yearly table's row count in that year's partition."""
     _load_years(spark, landing_root, out_dir, [year], config)
-    rows = []
-    for name in YEARLY_TABLES:
+    def count_year(name: str):
         table = summary.read_table(spark, _table_dir(out_dir, name), summary.TABLE_SCHEMAS[name])
-        rows.append((name, table.where(F.col("source_year") == year).count()))
-    return _counts(spark, rows)
+        return lambda: table.where(F.col("source_year") == year).count()
+
+    counted = run_concurrently([count_year(name) for name in YEARLY_TABLES])
+    return _counts(spark, list(zip(YEARLY_TABLES, counted)))
 
 
 def _list_items(spark: SparkSession, folder: str) -> list[tuple[str, bool, list[str]]]:

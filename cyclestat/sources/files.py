@@ -272,6 +272,18 @@ def raw_lines(decoded: DataFrame, normalise: bool = True) -> DataFrame:
     return normalise_missing(good) if normalise else good
 
 
+def stamped_lines(decoded: DataFrame) -> DataFrame:
+    """Every decoded row with source_file (base name) and source_year (folder as an integer)."""
+    return decoded.select(
+        "source_path",
+        base_name(F.col("source_path")).alias("source_file"),
+        F.element_at(F.split("source_path", "/"), -2).try_cast("int").alias("source_year"),
+        *RAW_TRIP_COLUMNS,
+        "overflow",
+        "file_error",
+    )
+
+
 def scan_rejects(decoded: DataFrame) -> DataFrame:
     """Files that could not be read ('unreadable_file', lines null) and files with
     over-long lines ('too_many_fields', lines = their count)."""
