@@ -117,9 +117,17 @@ def scan_year_range(
 
 
 def _field_count(line: F.Column) -> F.Column:
-    # Commas outside quoted sections, plus one.
+    """Fields of a CSV line: commas outside quoted sections, plus one.
+
+    Lines without a quote (nearly all) count commas directly; only quoted
+    lines pay for the regular expression that removes quoted sections.
+    """
+
+    def commas(text: F.Column) -> F.Column:
+        return F.length(text) - F.length(F.translate(text, ",", ""))
+
     unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
+    return F.when(F.instr(line, '"') > 0, commas(unquoted)).otherwise(commas(line)) + 1
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
