@@ -273,15 +273,13 @@ def quarantined_lines(
     """
     lines = considered_lines(records, files, config).withColumn("raw_start_time", F.col("start_time"))
     typed = typed_lines(lines, config, keep=("source_path", "raw_start_time"))
-    return (
-        typed.select(
-            "source_path",
-            "source_year",
-            F.col("raw_start_time").alias("start_time"),
-            _reason().alias("reason"),
-        )
-        .where(F.col("reason").isNotNull())
+    # As in complete_trips, kept lines are removed with inline of a null array
+    # rather than a Filter, so the typed fields are not re-evaluated in it.
+    reasoned = typed.select("source_path", "source_year", "raw_start_time", _reason().alias("reason"))
+    dropped = F.struct(
+        "source_path", "source_year", F.col("raw_start_time").alias("start_time"), "reason"
     )
+    return reasoned.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(dropped))))
 
 
 def _reason() -> Column:
