@@ -84,12 +84,11 @@ def considered_lines(
     side is never shuffled.
     """
     listing = eligible_files(files, config)
-    lines = join_small(records, listing.withColumnRenamed("file_path", "source_path"), "source_path", "inner")
-    return spread_small_input(lines)
+    return join_small(spread_small_input(records), listing.withColumnRenamed("file_path", "source_path"), "source_path", "inner")
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+    """Round-robin raw lines over the cluster's cores when their scan yields fewer partitions.
 
     A small input stored as one large Parquet row group is read by a single
     task; cleaning is CPU-bound, so it is spread first. A large input already

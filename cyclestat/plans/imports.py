@@ -34,9 +34,6 @@ from cyclestat.sources import summary
 
 ALL_YEARS = tuple(range(2013, 2021))
 
-# Tables keyed by source year: stored partitioned by source_year.
-YEAR_KEYED = ("rider_segments_dense", "stations_by_year", "bikes_by_year")
-
 # Tables keyed by date over all years, with their keys and additive measures.
 DATE_KEYED = {
     "trips_daily": (["start_date"], True),

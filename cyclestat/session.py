@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -49,10 +48,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's own intermediate tables under the checkpoint folder."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, name)
-    return path
