@@ -166,7 +166,8 @@ _REQUIRED = (
 def typed_lines(lines: DataFrame, config: CleaningConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed fields of each considered line, before any line is dropped.
 
-    ``keep`` names raw columns carried along unchanged (for example start_time).
+    ``keep`` names raw columns carried along unchanged (for example start_time);
+    a name that is also a typed field (stop_time) is carried as that field.
     """
     typed = _typed_fields(config)
     start_text = null_if_missing(F.col("start_time"), config.missing_tokens)
@@ -180,7 +181,7 @@ def typed_lines(lines: DataFrame, config: CleaningConfig = DEFAULT_CONFIG, keep:
     return texts.select(
         "source_file",
         "source_year",
-        *[F.col(k) for k in keep],
+        *[F.col(k) for k in keep if k not in typed],
         *[expr.alias(name) for name, expr in typed.items()],
         F.col("overflow"),
     )
@@ -231,7 +232,8 @@ def complete_trips(typed: DataFrame, config: CleaningConfig = DEFAULT_CONFIG, ke
     time inside it, doubling the generated code of the scan stage.
     """
     typed = typed.where(F.col("overflow").isNull())
-    fields = ["source_file", "source_year", *keep, *_typed_fields(config).keys()]
+    typed_names = list(_typed_fields(config).keys())
+    fields = ["source_file", "source_year", *[k for k in keep if k not in typed_names], *typed_names]
     complete = F.reduce(
         F.array(*[F.col(name).isNotNull() for name in _required_fields()]),
         F.lit(True),

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclestat.config import EARTH_RADIUS_KM
+from cyclestat.functions.columns import parse_start_date, start_hour
+from cyclestat.operators.joins import join_small
 
 VERSION_KEYS = ("station_id", "lat", "lon", "station_name")
 
@@ -281,3 +283,41 @@ WITH c AS (SELECT source_year, start_station_id, count(*) AS departures FROM cle
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY source_year ORDER BY departures DESC) AS INTEGER) AS rank FROM c)
 SELECT * FROM r WHERE rank <= 10
 """
+
+
+def station_rebalancing_needs(trips_with_stop: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Average hourly departures, arrivals and net gain of bikes per station on working days.
+
+    Takes cleaned trips carrying the raw ``stop_time`` text. A departure counts
+    in its start date and hour, an arrival in the date and hour of its stop
+    time (trips whose stop time cannot be read add no arrival). Working days
+    are calendar days that are neither weekend nor holiday; averages divide by
+    the number of working days that have any trip. Station id 0 is left out.
+    Stations that lose bikes in an hour (negative net) need refilling before it.
+    """
+    ends = trips_with_stop.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("start_station_id").alias("station_id"), F.col("start_date").alias("day"),
+                    F.col("start_hour").alias("hour"), F.lit(1).alias("dep"), F.lit(0).alias("arr"),
+                ),
+                F.struct(
+                    F.col("end_station_id").alias("station_id"), parse_start_date("stop_time").alias("day"),
+                    start_hour("stop_time").alias("hour"), F.lit(0).alias("dep"), F.lit(1).alias("arr"),
+                ),
+            )
+        )
+    ).where((F.col("station_id") != 0) & F.col("day").isNotNull() & F.col("hour").isNotNull())
+    cells = ends.groupBy("station_id", "day", "hour").agg(F.sum("dep").alias("dep"), F.sum("arr").alias("arr"))
+    workdays = calendar.where(~F.col("is_weekend") & F.col("holiday_name").isNull()).select(F.col("day"))
+    on_workdays = join_small(cells, workdays, "day", "inner")
+    active_days = join_small(trips_with_stop.select(F.col("start_date").alias("day")).distinct(), workdays, "day", "inner").count()
+    n = float(max(active_days, 1))
+    return (
+        on_workdays.groupBy("station_id", "hour")
+        .agg((F.sum("dep") / F.lit(n)).alias("avg_departures"), (F.sum("arr") / F.lit(n)).alias("avg_arrivals"))
+        .withColumn("avg_net", F.col("avg_arrivals") - F.col("avg_departures"))
+        .withColumn("workdays", F.lit(int(n)).cast("long"))
+        .select("station_id", "hour", "workdays", "avg_departures", "avg_arrivals", "avg_net")
+    )

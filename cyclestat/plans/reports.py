@@ -293,3 +293,9 @@ def scan_year_range(
 ) -> DataFrame:
     """Files of the listing an import of first..last would read (year folders only, name glob)."""
     return delivered.scan_year_range(tables.trip_files(spark, data_dir), first_year, last_year, pattern)
+
+
+def station_rebalancing_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average hourly departures, arrivals and net gain per station on working days."""
+    trips = cleaned(spark, data_dir, keep=("stop_time",))
+    return stations.station_rebalancing_needs(trips, tables.calendar_days(spark, data_dir))

@@ -162,3 +162,32 @@ def test_forecast_beats_last_year(mid_trips):
     errors = learning.seasonal_naive_error(mid_trips, forecast).first()
     assert errors["mae"] <= 1.05 * errors["naive_mae"]
     assert forecast.where("predicted < 0").count() == 0
+
+
+def test_rebalancing_against_brute_force(spark, data_root):
+    from cyclestat.functions.columns import parse_start_date, start_hour
+    from cyclestat.sources import tables
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = {(r[0], r[1]): (r[2], r[3], r[4], r[5]) for r in reports.station_rebalancing_needs(spark, data_dir).collect()}
+    trips = reports.cleaned(spark, data_dir, keep=("stop_time",)).select(
+        "start_station_id", "end_station_id", "start_date", "start_hour",
+        parse_start_date("stop_time").alias("stop_date"), start_hour("stop_time").alias("stop_hour"),
+    ).collect()
+    cal = {r["day"]: (r["is_weekend"], r["holiday_name"]) for r in tables.calendar_days(spark, data_dir).collect()}
+    workday = {d for d, (weekend, holiday) in cal.items() if not weekend and holiday is None}
+    days = {r["start_date"] for r in trips} & workday
+    dep, arr = Counter(), Counter()
+    for r in trips:
+        if r["start_station_id"] != 0 and r["start_date"] in workday:
+            dep[(r["start_station_id"], r["start_hour"])] += 1
+        if r["end_station_id"] != 0 and r["stop_date"] in workday and r["stop_hour"] is not None:
+            arr[(r["end_station_id"], r["stop_hour"])] += 1
+    n = len(days)
+    expected = {
+        k: (n, dep[k] / n, arr[k] / n, arr[k] / n - dep[k] / n) for k in set(dep) | set(arr)
+    }
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert got[k][0] == v[0]
+        assert all(abs(a - b) < 1e-12 for a, b in zip(got[k][1:], v[1:]))
