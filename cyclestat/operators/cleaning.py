@@ -80,11 +80,12 @@ def considered_lines(
 ) -> DataFrame:
     """Raw lines of eligible files, over-long lines included, stamped with file and year.
 
-    The file listing is joined by broadcast behind a size check, so the large
-    side is never shuffled.
+    The file listing is joined by broadcast behind a size check, so the join
+    never shuffles the raw lines (only an under-partitioned small input is
+    spread first, see :func:`spread_small_input`).
     """
-    listing = eligible_files(files, config)
-    return join_small(spread_small_input(records), listing.withColumnRenamed("file_path", "source_path"), "source_path", "inner")
+    listing = eligible_files(files, config).withColumnRenamed("file_path", "source_path")
+    return join_small(spread_small_input(records), listing, "source_path", "inner")
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
