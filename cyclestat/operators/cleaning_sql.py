@@ -13,6 +13,11 @@ from cyclestat.config import AGE_EDGES, MISSING_TOKENS, RAW_TRIP_COLUMNS
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
 
+def missing_to_null_sql(c: str) -> str:
+    """SQL expression: the text, or NULL when it is a missing-value token."""
+    return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END"
+
+
 def _nulled(c: str) -> str:
     return f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}"
 

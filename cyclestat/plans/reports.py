@@ -13,7 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestat.config import DEFAULT_CONFIG, CleaningConfig
-from cyclestat.operators import bikes, cleaning, graph, learning, profiling, ridership, segments, sketches, stations
+from cyclestat.functions import columns
+from cyclestat.operators import (
+    bikes,
+    cleaning,
+    cleaning_sql,
+    graph,
+    learning,
+    profiling,
+    ridership,
+    segments,
+    sketches,
+    stations,
+)
 from cyclestat.plans import imports
 from cyclestat.session import checkpoint_dir
 from cyclestat.sources import files as delivered
@@ -299,3 +311,114 @@ def station_rebalancing_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average hourly departures, arrivals and net gain per station on working days."""
     trips = cleaned(spark, data_dir, keep=("stop_time",))
     return stations.station_rebalancing_needs(trips, tables.calendar_days(spark, data_dir))
+
+
+# Column rules applied to the distinct raw values of the considered lines, one
+# report per rule: what each spelling found in the delivered data turns into.
+
+
+def _considered(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = cleaning.considered_lines(tables.trip_records(spark, data_dir), tables.trip_files(spark, data_dir))
+    return lines.where(F.col("overflow").isNull())
+
+
+def _rule_values(spark: SparkSession, data_dir: str, source: str, rules: dict) -> DataFrame:
+    values = _considered(spark, data_dir).select(F.col(source).alias("raw_text")).distinct()
+    text = columns.null_if_missing(F.col("raw_text"))
+    return values.select("raw_text", *[rule(text).alias(name) for name, rule in rules.items()])
+
+
+def fill_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each start station id spelling and the id it becomes (missing or unreadable: 0)."""
+    return _rule_values(
+        spark, data_dir, "start_station_id", {"station_id": lambda t: F.coalesce(columns.lenient_long(t), F.lit(0).cast("long"))}
+    )
+
+
+def cast_lenient_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bike id spelling read as a decimal truncated toward zero (null when unreadable)."""
+    return _rule_values(spark, data_dir, "bike_id", {"value": columns.lenient_long})
+
+
+def round_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each start latitude spelling rounded half-to-even at three decimals."""
+    return _rule_values(spark, data_dir, "start_lat", {"value": lambda t: columns.round_coord(t, 3)})
+
+
+def impute_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each birth year spelling and its value after the fill (missing or \\N: 2020)."""
+    raw = F.col("raw_text")
+    values = _considered(spark, data_dir).select(F.col("birth_year").alias("raw_text")).distinct()
+    sentinel = columns.is_missing(raw) | raw.isin(list(DEFAULT_CONFIG.birth_year_sentinels))
+    filled = F.when(sentinel, F.lit(DEFAULT_CONFIG.default_birth_year)).otherwise(columns.lenient_int(raw))
+    return values.select("raw_text", filled.alias("birth_year"))
+
+
+def split_start_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each start time spelling cut into the date text and the hour digits."""
+    return _rule_values(spark, data_dir, "start_time", {"date_text": columns.date_text, "hour_text": columns.hour_digits})
+
+
+def parse_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each start time spelling and the date parsed from it (null when unreadable)."""
+    return _rule_values(spark, data_dir, "start_time", {"start_date": columns.parse_start_date})
+
+
+def start_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each start time spelling and its hour 0-23 (null when unreadable)."""
+    return _rule_values(spark, data_dir, "start_time", {"start_hour": columns.start_hour})
+
+
+def file_yearmonth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loaded file and the yyyyMM taken from the first six characters of its name."""
+    files = _considered(spark, data_dir).select("source_file").distinct()
+    return files.select("source_file", columns.file_yearmonth("source_file").alias("yearmonth"))
+
+
+def duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip length in seconds among cleaned trips and the same in minutes."""
+    return cleaned(spark, data_dir).select("duration_s", "duration_min").distinct()
+
+
+def rider_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each birth year among cleaned trips, the rider age it gives and its age bracket."""
+    return cleaned(spark, data_dir).select("birth_year", "rider_age", "age_bracket").distinct()
+
+
+def _rule_sql(source: str, exprs: str) -> str:
+    return f"""
+WITH l AS ({cleaning_sql.CONSIDERED_LINES_SQL}),
+v AS (SELECT DISTINCT {source} AS raw_text FROM l),
+t AS (SELECT raw_text, {cleaning_sql.missing_to_null_sql("raw_text")} AS txt FROM v)
+SELECT raw_text, {exprs} FROM t
+"""
+
+
+FILL_STATION_IDS_SQL = _rule_sql("start_station_id", "coalesce(TRY_CAST(trunc(TRY_CAST(txt AS DOUBLE)) AS BIGINT), 0) AS station_id")
+CAST_LENIENT_INT_SQL = _rule_sql("bike_id", "TRY_CAST(trunc(TRY_CAST(txt AS DOUBLE)) AS BIGINT) AS value")
+ROUND_COORDINATES_SQL = _rule_sql("start_lat", "round_even(TRY_CAST(txt AS DOUBLE) * 1000, 0) / 1000 AS value")
+IMPUTE_BIRTH_YEAR_SQL = _rule_sql(
+    "birth_year",
+    "CASE WHEN txt IS NULL OR txt = '\\N' THEN 2020 ELSE TRY_CAST(trunc(TRY_CAST(txt AS DOUBLE)) AS INTEGER) END AS birth_year",
+)
+SPLIT_START_TIME_SQL = _rule_sql(
+    "start_time",
+    "split_part(txt, ' ', 1) AS date_text, "
+    "CASE WHEN position(' ' IN txt) > 0 AND position(':' IN substr(txt, position(' ' IN txt) + 1)) > 0 "
+    "THEN substr(substr(txt, position(' ' IN txt) + 1), 1, position(':' IN substr(txt, position(' ' IN txt) + 1)) - 1) END AS hour_text",
+)
+PARSE_START_DATE_SQL = _rule_sql(
+    "start_time",
+    "CAST(coalesce(try_strptime(split_part(txt, ' ', 1), '%Y-%m-%d'), try_strptime(split_part(txt, ' ', 1), '%m/%d/%Y')) AS DATE) AS start_date",
+)
+START_HOUR_SQL = _rule_sql(
+    "start_time",
+    "CASE WHEN TRY_CAST(NULLIF(regexp_extract(txt, '^[^ ]* ([0-9]+):', 1), '') AS INTEGER) BETWEEN 0 AND 23 "
+    "THEN TRY_CAST(NULLIF(regexp_extract(txt, '^[^ ]* ([0-9]+):', 1), '') AS INTEGER) END AS start_hour",
+)
+FILE_YEARMONTH_SQL = f"""
+SELECT DISTINCT source_file, TRY_CAST(substr(source_file, 1, 6) AS INTEGER) AS yearmonth
+FROM ({cleaning_sql.CONSIDERED_LINES_SQL}) l
+"""
+DURATION_MINUTES_SQL = cleaning_sql.over_clean_trips("SELECT DISTINCT duration_s, duration_min FROM clean_trips")
+RIDER_AGE_SQL = cleaning_sql.over_clean_trips("SELECT DISTINCT birth_year, rider_age, age_bracket FROM clean_trips")

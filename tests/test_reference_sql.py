@@ -74,6 +74,16 @@ CASES = {
     "stream_trips_daily": (streams.stream_trips_daily, over(ridership.TRIPS_DAILY_SQL)),
     "stream_bike_last_seen": (streams.stream_bike_last_seen, over(streams.BIKE_LAST_SEEN_SQL, cleaning_sql.CLEAN_TRIPS_WITH_START_TIME_SQL)),
     "stream_station_list": (streams.stream_station_list, over(stations.STATIONS_SQL)),
+    "fill_station_ids": (reports.fill_station_ids, reports.FILL_STATION_IDS_SQL),
+    "cast_lenient_int": (reports.cast_lenient_int, reports.CAST_LENIENT_INT_SQL),
+    "round_coordinates": (reports.round_coordinates, reports.ROUND_COORDINATES_SQL),
+    "impute_birth_year": (reports.impute_birth_year, reports.IMPUTE_BIRTH_YEAR_SQL),
+    "split_start_time": (reports.split_start_time, reports.SPLIT_START_TIME_SQL),
+    "parse_start_date": (reports.parse_start_date, reports.PARSE_START_DATE_SQL),
+    "start_hour": (reports.start_hour, reports.START_HOUR_SQL),
+    "file_yearmonth": (reports.file_yearmonth, reports.FILE_YEARMONTH_SQL),
+    "duration_minutes": (reports.duration_minutes, reports.DURATION_MINUTES_SQL),
+    "rider_age": (reports.rider_age, reports.RIDER_AGE_SQL),
 }
 
 
@@ -84,7 +94,7 @@ def test_matches_reference_sql_small(spark, data_root, name):
     assert_same_rows(fn(spark, data_dir), data_dir, sql)
 
 
-ODD_CASES = ["clean_trips", "rider_segments_dense", "stations_by_year", "bikes_by_year", "bike_relocations",
+ODD_CASES = ["parse_start_date", "start_hour", "impute_birth_year", "clean_trips", "rider_segments_dense", "stations_by_year", "bikes_by_year", "bike_relocations",
              "cleaning_drop_reasons", "file_row_counts", "null_token_profile", "duplicate_trip_rows", "station_coordinate_drift"]
 
 
