@@ -14,6 +14,7 @@ CHUNK_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]  # letter case doesn't count
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _ORDER = _rng.integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -46,8 +47,8 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text the number of its first word."""
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte of every word and the byte behind it."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = _IN_WORD[data]
     starts = inside.copy()
@@ -59,11 +60,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     borders = borders[(borders > 0) & (borders < len(data))]
     joined = borders[inside[borders] & inside[borders - 1]]  # the next text goes on where a word ends
     starts[joined] = ends[joined] = True
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
+    return np.flatnonzero(starts), np.flatnonzero(ends)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * _powers(_BASE, len(data))[: len(data)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return mixed((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data))[starts])
 
 
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
@@ -75,7 +78,8 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
 def word_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(word hashes, shingle hashes) of every text, in order."""
     for _, data, offsets in _chunks(texts):
-        words, firsts = word_hashes(data, offsets)
+        starts, ends = word_places(data, offsets)
+        words, firsts = word_hashes(data, starts, ends), np.searchsorted(starts, offsets)
         shingles = shingle_hashes(words)
         for start, end in zip(firsts, firsts[1:]):
             yield words[start:end], shingles[start : max(end - SHINGLE_WORDS + 1, start)]
