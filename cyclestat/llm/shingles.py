@@ -85,6 +85,16 @@ def word_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield words[start:end], shingles[start : max(end - SHINGLE_WORDS + 1, start)]
 
 
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts, and the number of each word's text."""
+    hashes, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for first, data, offsets in _chunks(texts):
+        starts, ends = word_places(data, offsets)
+        hashes.append(word_hashes(data, starts, ends))
+        owners.append(first + np.searchsorted(offsets, starts, "right") - 1)
+    return np.concatenate(hashes), np.concatenate(owners)
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of every text. A text of fewer words is one
     shingle; a text without words has none."""
