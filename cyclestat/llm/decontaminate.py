@@ -68,26 +68,28 @@ def rarest_terms(phrases: DataFrame, docs: DataFrame) -> DataFrame:
 def contamination(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRASE_WORDS) -> tuple[DataFrame, DataFrame]:
     """The corpus rows with their number of words, and every benchmark phrase found.
 
-    The first table has (row, doc_id, n_words), one line per document. The second
+    The first table has (row, doc_id, text_key, n_words), one line per document. The second
     has (row, item_id, start, length): word ``start`` of that document begins an
     exact occurrence of ``length`` consecutive words of the item.
     """
     phrases = stored(benchmark_phrases(benchmark, phrase_words), "benchmark-phrases")
     anchors = stored(rarest_terms(phrases, docs), "benchmark-anchors")
     reach = phrase_words - 1
-    tokens = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words(F.col("text")).alias("w"))
+    tokens = docs.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("doc_id", "text").alias("text_key"), words(F.col("text")).alias("w")
+    )
     # The first word of a document is always kept: that posting also says how many words there are.
     postings = stored(
-        tokens.select("row", "doc_id", "w", F.posexplode_outer("w").alias("at", "term"))
+        tokens.select("row", "doc_id", "text_key", "w", F.posexplode_outer("w").alias("at", "term"))
         .where(F.coalesce(F.col("at"), F.lit(0)).eqNullSafe(0) | _in_cells(anchors))
         .select(
-            "row", "doc_id", "at", "term", F.size("w").alias("n_words"),
+            "row", "doc_id", "text_key", "at", "term", F.size("w").alias("n_words"),
             F.slice("w", F.greatest(F.col("at") - reach, F.lit(0)) + 1, 2 * reach + 1).alias("near"),
             F.least(F.col("at"), F.lit(reach)).alias("before"),
         ),
         "positional-index",
     )
-    rows = postings.where(F.coalesce(F.col("at"), F.lit(0)) == 0).select("row", "doc_id", "n_words")
+    rows = postings.where(F.coalesce(F.col("at"), F.lit(0)) == 0).select("row", "doc_id", "text_key", "n_words")
     start = F.col("before") - F.col("a.at")
     found = (
         postings.alias("p").join(anchors.alias("a"), "term")
@@ -114,7 +116,7 @@ def proximity_matches(docs: DataFrame, benchmark: DataFrame, within: int = 20, p
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRASE_WORDS) -> DataFrame:
     """One row per document: doc_id, n_words, n_hit (words inside any benchmark
     phrase found), n_items, items_sha256 (of the found item ids, sorted as strings
-    and joined by commas), contaminated.
+    and joined by commas), contaminated, text_key (a hash of doc_id and text).
 
     Null and empty texts have no words. Repeated rows and repeated ids are each
     judged by their own text. Items without words match nothing; a null item id
@@ -131,7 +133,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, phrase_words:
     return rows.join(hit.join(items, "row"), "row", "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),
         F.size(ids).cast("long").alias("n_items"), F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
-        (n_hit > 0).alias("contaminated"),
+        (n_hit > 0).alias("contaminated"), "text_key",
     )
 
 

@@ -73,11 +73,12 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, most: int
 
 
 def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, schedules: dict = SCHEDULES, seed: int = 17) -> DataFrame:
-    """One row per document, in order of training position.
+    """One row per document; sort by ``position`` for the order of training.
 
     Columns: doc_id, size (words of the text), source_size, target, taken (words
     the mix takes, repeats counted), position (time of the first copy, null when
-    nothing is taken), copies (times of all copies). The last document a source
+    nothing is taken), copies (times of all copies), source, text_key (a hash of
+    doc_id and text). The last document a source
     needs is taken in part, so that each source meets its target to the word.
 
     A null or blank text has size 0 and is never taken. A null source is a source
@@ -88,7 +89,7 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, schedules: dict = SCH
     measured = stored(
         docs.select(
             F.col("doc_id"), F.col("source"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), F.col("doc_id"), text).alias("turn"),
+            F.xxhash64(F.lit(seed), F.col("doc_id"), text).alias("turn"), F.xxhash64("doc_id", "text").alias("text_key"),
         ).withColumn("slice", F.shiftrightunsigned("turn", 64 - SLICE_BITS)),
         "mix-sizes",
     )
@@ -122,8 +123,8 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, schedules: dict = SCH
     return placed.select(
         "doc_id", "size", "source_size", "target",
         (F.col("rounds") * F.col("size") + F.col("part")).cast("long").alias("taken"),
-        F.get(times, F.lit(0)).alias("position"), times.alias("copies"), "source",
-    ).orderBy(F.asc_nulls_last("position"), "doc_id")
+        F.get(times, F.lit(0)).alias("position"), times.alias("copies"), "source", "text_key",
+    )
 
 
 def _by_weight(share: Column, schedules: dict) -> Column:
@@ -135,5 +136,5 @@ def _by_weight(share: Column, schedules: dict) -> Column:
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix over all documents."""
-    return mix(read_table(spark, sf_dir, "documents"))
+    """The training mix over all documents, in order of training position."""
+    return mix(read_table(spark, sf_dir, "documents")).orderBy(F.asc_nulls_last("position"), "doc_id")
