@@ -118,7 +118,7 @@ def exact_duplicates(
     directory = grow_directory(counts, bucket_keys, max_depth)
     bucket = F.get(F.lit(directory).cast("array<int>"), cell)
 
-    repeated = texts.join(keys.where("n > 1").select("key"), "key").select(
+    repeated = texts.join(keys.where("n > 1").select("key").hint("shuffle_hash"), "key").select(
         bucket.alias("bucket"), "key", F.sha2("text", 256).alias("digest"), "text",
         F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
     )
