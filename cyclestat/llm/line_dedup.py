@@ -87,7 +87,7 @@ def remove_shared_lines(
     length = lambda xs: F.aggregate(xs, F.lit(0), lambda n, x: n + F.length(x))
     removable = F.col("_shared_lines").isNotNull() & (length(kept) >= (1 - max_share) * length(lines))
     return (
-        docs.withColumn("_shared_row", row).join(hits, "_shared_row", "left")
+        docs.withColumn("_shared_row", row).join(hits.hint("shuffle_hash"), "_shared_row", "left")
         .withColumn("_shared_kept", F.when(removable, kept))
         .withColumns({
             "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)),

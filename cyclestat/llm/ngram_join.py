@@ -247,7 +247,7 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
         np.fill_diagonal(linked, False)
         return {"doc": unit["doc"], "links": linked @ copies, "near": unit["doc"][_forest(linked)]}
 
-    texts = keyed.join(likely, "doc").select("doc", "text").dropDuplicates(["doc"])
+    texts = keyed.join(likely.hint("shuffle_hash"), "doc").select("doc", "text").dropDuplicates(["doc"])
     sets = texts.mapInArrow(_sets, "doc long, shingles array<long>")
     grouped = likely.join(sets, "doc").join(signatures, "doc").join(classes.select("doc", "copies"), "doc")
     verified = stored(_in_blocks(grouped, "component", verify, "doc long, links long, near long"), "verified")

@@ -102,7 +102,7 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     places = found.join(often, "anchor").groupBy("doc").agg(F.collect_set("at").alias("places"))
     paragraphs = stored(
-        keyed.join(places, "doc").select("doc", "text", "places").dropDuplicates(["doc"])
+        keyed.join(places.hint("shuffle_hash"), "doc").select("doc", "text", "places").dropDuplicates(["doc"])
         .mapInArrow(_paragraph_rows, "doc long, start long, end long, wording long, bands array<long>, shingles array<long>"),
         "paragraphs",
     )
@@ -168,7 +168,7 @@ def without_repeated_passages(docs: DataFrame, threshold: float = THRESHOLD) ->
         F.array_sort(F.collect_set(F.when(cut, F.col("keeper")))).alias("shared_with"),
     )
     texts = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("doc"), "text")
-    return texts.join(by_doc, "doc").select("doc_id", "text", "spans", "shared_with").mapInArrow(
+    return texts.join(by_doc.hint("shuffle_hash"), "doc").select("doc_id", "text", "spans", "shared_with").mapInArrow(
         _cut, "doc_id long, text string, n_passages long, bytes_removed long, shared_with array<long>"
     )
 
