@@ -45,14 +45,14 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest doc_id."""
-    dropped = similarity_join(docs).where(~F.col("kept")).select("text_key").distinct()
+    dropped = similarity_join(docs).where(~F.col("kept")).select("text_key").distinct().hint("shuffle_hash")
     return docs.join(dropped, _key() == F.col("text_key"), "left_anti")
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no ten-word phrase with the benchmark."""
     checked = contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
-    dropped = checked.where("contaminated").select("text_key").distinct()
+    dropped = checked.where("contaminated").select("text_key").distinct().hint("shuffle_hash")
     return docs.join(dropped, _key() == F.col("text_key"), "left_anti")
 
 

@@ -44,8 +44,8 @@ OTHER_MARKS = set(
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN.split())})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN.split())})\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[a-z!?/][^<>]*+>",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
