@@ -45,7 +45,7 @@ FIRST_BYTE = _first_byte_symbols()
 
 
 def trigram_vectors() -> np.ndarray:
-    letters = np.random.default_rng(11).choice(np.array([-1, 1], np.float32), (SYMBOLS, DIMENSIONS))
+    letters = np.random.default_rng(11).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
     bound = np.roll(letters, 2, axis=1)[:, None, None] * np.roll(letters, 1, axis=1)[None, :, None] * letters[None, None]
     return bound.reshape(-1, DIMENSIONS)
 
@@ -65,7 +65,7 @@ def profile(text: bytes, vectors: np.ndarray) -> np.ndarray:
     symbols = symbols[keep]
     codes = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
     codes, counts = np.unique(codes, return_counts=True)
-    total = counts.astype(np.float32) @ vectors.take(codes, axis=0)
+    total = counts.astype(np.float32) @ vectors.take(codes, axis=0).astype(np.float32)
     length = np.linalg.norm(total)
     return total / length if length else total
 
@@ -129,7 +129,8 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
             yield pd.DataFrame(out, columns=["lang", "score"])
 
     text = F.when(_has_letter(F.col("text")), F.lower("text"))
-    return docs.withColumn("_found", nearest(text)).withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    # Non-deterministic for the optimizer: a filter on the result would otherwise run it twice.
+    return docs.withColumn("_found", nearest.asNondeterministic()(text)).withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
 
 
 def _held_out() -> Column:

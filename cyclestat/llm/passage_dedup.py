@@ -30,6 +30,8 @@ THRESHOLD = 0.8
 PARAGRAPH_WORDS, STRETCH = 36, 16
 #: Share of the pairs at the threshold that the bands have to find.
 RECALL = 0.99
+#: End of a passage that is a whole text.
+WHOLE = 1 << 40
 
 
 def band_count(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
@@ -71,7 +73,11 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _paragraph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, text, places) in, one row per paragraph out."""
+    """(doc, text, places) in, one row per paragraph out.
+
+    Shingles are kept as 32-bit hashes: among the 64 of a pair two coincide by
+    chance once in two million pairs.
+    """
     length, bands = PARAGRAPH_WORDS - SHINGLE_WORDS + 1, band_count()
     rng = np.random.default_rng(3)
     factors = rng.integers(1, 1 << 63, bands, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -86,24 +92,26 @@ def _paragraph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(some), doc.as_py())), pa.array(starts[some]), pa.array(ends[some + PARAGRAPH_WORDS - 1]),
                     pa.array(mixed((shingles * shingles).sum(axis=1)).view(np.int64)),
-                    list_array(list(keys.view(np.int64)), pa.int64()), list_array(list(shingles.view(np.int64)), pa.int64()),
+                    list_array(list(keys.view(np.int64)), pa.int64()), list_array(list((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.int32()),
                 ], names=["doc", "start", "end", "wording", "bands", "shingles"])
 
 
 def repeated_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """(doc, doc_id, start, end, cluster, keeper): paragraphs that occur, nearly
+    """(row, doc_id, start, end, cluster, keeper): paragraphs that occur, nearly
     alike, in at least two documents.
 
-    ``start`` and ``end`` count bytes of the text in UTF-8; ``doc`` is a hash of
-    doc_id and text; ``keeper`` is the smallest doc_id of the cluster.
+    ``start`` and ``end`` count bytes of the text in UTF-8; ``row`` is a hash of
+    doc_id and text; ``keeper`` is the smallest doc_id of the cluster. Documents
+    with equal texts are looked at once. Each is reported with its whole text, and
+    the first of them also with the paragraphs it shares with other texts.
     """
-    keyed = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), "text")
-    found = stored(keyed.select("doc", "text").mapInArrow(_anchor_rows, "doc long, at int, anchor long"), "anchors")
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = found.join(often, "anchor").groupBy("doc").agg(F.collect_set("at").alias("places"))
+    keyed = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("doc"), "text")
+    found = stored(keyed.mapInArrow(_anchor_rows, "doc long, at int, anchor long"), "anchors")
+    spread = found.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+    places = found.join(spread.where("low <> high").select("anchor"), "anchor").groupBy("doc").agg(F.collect_set("at").alias("places"))
     paragraphs = stored(
         keyed.join(places.hint("shuffle_hash"), "doc").select("doc", "text", "places").dropDuplicates(["doc"])
-        .mapInArrow(_paragraph_rows, "doc long, start long, end long, wording long, bands array<long>, shingles array<long>"),
+        .mapInArrow(_paragraph_rows, "doc long, start long, end long, wording long, bands array<long>, shingles array<int>"),
         "paragraphs",
     )
 
@@ -117,15 +125,27 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     links = pairs.join(sets("wording"), "wording").join(sets("first"), "first").where(similar)
     clusters = connected_components(links.select(F.col("wording").alias("a"), F.col("first").alias("b")))
 
-    placed = (
+    ids = stored(
+        docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("doc"), F.xxhash64("doc_id", "text").alias("row")), "text-ids"
+    )
+    first = F.min(F.struct("doc_id", "row"))
+    texts = ids.groupBy("doc").agg(first.alias("first"), F.max("doc_id").alias("last_id")).select("doc", "first.*", "last_id")
+    placed = stored(
         paragraphs.select("doc", "start", "end", "wording")
         .join(clusters.withColumnRenamed("id", "wording"), "wording", "left")
-        .withColumn("cluster", F.coalesce("component", "wording"))
-        .join(keyed.select("doc", "doc_id").distinct(), "doc")
+        .join(texts, "doc").select("row", "doc_id", "start", "end", F.coalesce("component", "wording").alias("cluster")),
+        "occurrences",
+    )
+    spread = placed.groupBy("cluster").agg(F.min("doc_id").alias("keeper"), F.min("row").alias("low"), F.max("row").alias("high"))
+    inside = placed.join(spread.where("low <> high").drop("low", "high"), "cluster")
+
+    # A text that several documents have in full is one long passage of them all.
+    long_texts = found.select("doc").distinct()
+    whole = texts.where("doc_id < last_id").join(long_texts, "doc").select("doc", F.col("doc_id").alias("keeper"))
+    copies = ids.distinct().join(whole, "doc").select(
+        F.col("doc").alias("cluster"), "row", "doc_id", F.lit(0).cast("long").alias("start"), F.lit(WHOLE).alias("end"), "keeper"
     )
-    placed = stored(placed.select("doc", "doc_id", "start", "end", "cluster"), "occurrences")
-    spread = placed.groupBy("cluster").agg(F.min("doc_id").alias("keeper"), F.min("doc").alias("low"), F.max("doc").alias("high"))
-    return placed.join(spread.where("low <> high").drop("low", "high"), "cluster")
+    return inside.unionByName(copies)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,12 +183,12 @@ def without_repeated_passages(docs: DataFrame, threshold: float = THRESHOLD) ->
     """
     spans = repeated_paragraphs(docs, threshold)
     cut = ~F.col("doc_id").eqNullSafe(F.col("keeper"))
-    by_doc = spans.groupBy("doc").agg(
+    by_doc = spans.groupBy("row").agg(
         F.collect_list(F.struct("start", "end", cut.alias("cut"))).alias("spans"),
         F.array_sort(F.collect_set(F.when(cut, F.col("keeper")))).alias("shared_with"),
     )
-    texts = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("doc"), "text")
-    return texts.join(by_doc.hint("shuffle_hash"), "doc").select("doc_id", "text", "spans", "shared_with").mapInArrow(
+    texts = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
+    return texts.join(by_doc.hint("shuffle_hash"), "row").select("doc_id", "text", "spans", "shared_with").mapInArrow(
         _cut, "doc_id long, text string, n_passages long, bytes_removed long, shared_with array<long>"
     )
 
