@@ -36,23 +36,33 @@ def null_if_missing(c: Column | str, tokens: Sequence[str] = MISSING_TOKENS) ->
     return F.when(~is_missing(c, tokens), c)
 
 
+def decimal(c: Column | str) -> Column:
+    """Decimal text (sign, digits, point, exponent) as a finite double, anything else as null.
+
+    A cast alone also takes words such as 'Infinity' and number suffixes such as '72f'.
+    """
+    c = _col(c)
+    number = F.when(F.translate(c, "0123456789+-.eE ", "") == "", c.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def lenient_long(c: Column | str) -> Column:
     """Read decimal text such as '72', '72.0' or '72.9' as a whole number.
 
     The value is truncated toward zero; unreadable text gives null.
     """
-    return _col(c).try_cast("double").try_cast("long")
+    return decimal(c).try_cast("long")
 
 
 def lenient_int(c: Column | str) -> Column:
     """Like :func:`lenient_long`, as a 32-bit integer."""
-    return _col(c).try_cast("double").try_cast("int")
+    return decimal(c).try_cast("int")
 
 
 def round_coord(c: Column | str, decimals: int = 3) -> Column:
     """Decimal text to a double rounded half-to-even at ``decimals`` places."""
     scale = float(10**decimals)
-    return F.rint(_col(c).try_cast("double") * F.lit(scale)) / F.lit(scale)
+    return F.rint(decimal(c) * F.lit(scale)) / F.lit(scale)
 
 
 def date_text(c: Column | str) -> Column:

@@ -81,27 +81,10 @@ def considered_lines(
     """Raw lines of eligible files, over-long lines included, stamped with file and year.
 
     The file listing is joined by broadcast behind a size check, so the join
-    never shuffles the raw lines (only an under-partitioned small input is
-    spread first, see :func:`spread_small_input`).
+    does not shuffle the raw lines.
     """
     listing = eligible_files(files, config).withColumnRenamed("file_path", "source_path")
-    return join_small(spread_small_input(records), listing, "source_path", "inner")
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin raw lines over the cluster's cores when their scan yields fewer partitions.
-
-    A small input stored as one large Parquet row group is read by a single
-    task; cleaning is CPU-bound, so it is spread first. A large input already
-    has at least as many partitions as cores and is left untouched (no
-    shuffle). Streaming inputs are never repartitioned here.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return join_small(records, listing, "source_path", "inner")
 
 
 def _typed_fields(config: CleaningConfig) -> dict[str, Column]:
@@ -209,8 +192,8 @@ def _finish(typed: DataFrame, config: CleaningConfig, keep: tuple[str, ...]) ->
         "user_type",
         "birth_year",
         "gender",
-        (F.lit(config.as_of_year) - F.col("birth_year")).alias("rider_age"),
-        age_bracket(F.lit(config.as_of_year) - F.col("birth_year"), config.age_edges).alias("age_bracket"),
+        F.try_subtract(F.lit(config.as_of_year), F.col("birth_year")).alias("rider_age"),
+        age_bracket(F.try_subtract(F.lit(config.as_of_year), F.col("birth_year")), config.age_edges).alias("age_bracket"),
         *[F.col(k) for k in keep],
     )
 

@@ -27,7 +27,8 @@ def _whole(c: str, typ: str) -> str:
 
 
 def _round3(c: str) -> str:
-    return f"round_even(TRY_CAST({c} AS DOUBLE) * 1000, 0) / 1000"
+    number = f"TRY_CAST({c} AS DOUBLE)"
+    return f"CASE WHEN isfinite({number}) THEN round_even({number} * 1000, 0) / 1000 END"
 
 
 def _bracket(c: str) -> str:
@@ -102,7 +103,7 @@ def clean_trips_sql(lines_sql: str | None = None, missing_end: str = "fill", wit
       start_station_id, start_station_name, start_lat, start_lon,
       end_station_id, end_station_name, end_lat, end_lon,
       bike_id, user_type, birth_year, gender,
-      2020 - birth_year AS rider_age,
+      TRY_CAST(2020::BIGINT - birth_year AS INTEGER) AS rider_age,
       {_bracket('(2020 - birth_year)')} AS age_bracket{extra}
     FROM ({typed_lines_sql(lines_sql, missing_end)}) t
     WHERE overflow IS NULL AND {not_null}

@@ -11,6 +11,8 @@ step. Only scalars (a change count, a probability mass) go to the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(trips: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(trips: DataFrame) -> DataFrame:
     """Undirected connected components: component_id is the smallest station id in it.
 
     Min-label propagation with pointer jumping: each round a vertex takes the
@@ -44,7 +46,7 @@ def connected_components(trips: DataFrame, max_iterations: int = 100) -> DataFra
     edges = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     edges = _checkpointed(edges)
     labels = _checkpointed(station_vertices(trips).select(F.col("station_id").alias("id"), F.col("station_id").alias("label")))
-    for _ in range(max_iterations):
+    while True:
         neighbour_min = (
             labels.join(edges, labels["id"] == edges["src"])
             .groupBy(edges["dst"].alias("id"))
@@ -76,7 +78,7 @@ def connected_components(trips: DataFrame, max_iterations: int = 100) -> DataFra
     )
 
 
-def pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 500) -> DataFrame:
+def pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Weighted PageRank over trip counts between different stations.
 
     A vertex passes its rank along out-edges in proportion to trips; the rank
@@ -95,7 +97,7 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     sources = _checkpointed(out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out")))
     ranks = _checkpointed(vertices.withColumn("rank", F.lit(1.0 / n)))
     dangling = ranks.join(sources, "id", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    while True:
         contrib = (
             ranks.join(transitions, ranks["id"] == transitions["src"])
             .groupBy(F.col("dst").alias("id"))
@@ -123,7 +125,7 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     return ranks.select(F.col("id").alias("station_id"), "rank")
 
 
-def hops_from(trips: DataFrame, hub: int = 3006, max_iterations: int = 1000) -> DataFrame:
+def hops_from(trips: DataFrame, hub: int = 3006) -> DataFrame:
     """Fewest directed rides from the hub station to every station (null when unreachable).
 
     Breadth-first search as repeated joins of the frontier with the distinct
@@ -133,7 +135,7 @@ def hops_from(trips: DataFrame, hub: int = 3006, max_iterations: int = 1000) ->
     edges = _checkpointed(_pairs(trips).distinct())
     reached = _checkpointed(vertices.where(F.col("station_id") == hub).select("station_id", F.lit(0).alias("hops")))
     frontier = reached
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         nxt = (
             frontier.join(edges, frontier["station_id"] == edges["src"])
             .select(edges["dst"].alias("station_id"))
@@ -157,7 +159,7 @@ v AS (SELECT start_station_id AS station_id FROM clean_trips WHERE start_station
 bfs(station_id, hops) AS (
   SELECT station_id, 0 FROM v WHERE station_id = 3006
   UNION
-  SELECT e.dst, b.hops + 1 FROM bfs b JOIN e ON e.src = b.station_id WHERE b.hops < 64
+  SELECT e.dst, b.hops + 1 FROM bfs b JOIN e ON e.src = b.station_id WHERE b.hops < (SELECT count(*) FROM v)
 )
 SELECT v.station_id, CAST(min(b.hops) AS INTEGER) AS hops FROM v LEFT JOIN bfs b USING (station_id) GROUP BY v.station_id
 """

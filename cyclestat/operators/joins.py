@@ -5,33 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a lookup side is shipped to every task. A file listing
-# or a calendar row is a few hundred bytes, so this stays in the megabytes.
-BROADCAST_MAX_ROWS = 200_000
+# Bytes under which a lookup side is shipped to every task.
+BROADCAST_MAX_BYTES = 100 << 20
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Runs a bounded count (``limit(max_rows + 1)``), so the check never scans
-    more than the bound even on a large input.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when the rows of ``df``, written as JSON, take at most ``max_bytes``."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= max_bytes
 
 
-def join_small(
-    large: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join ``large`` to a lookup side, broadcasting it only behind a size check.
 
-    When the lookup side exceeds ``max_rows`` the join is left to Catalyst
-    (a shuffled sort-merge join, which adaptive execution may still convert
-    at run time).
+    A lookup side over ``max_bytes`` is joined by a shuffle, unless adaptive
+    execution finds a better way.
     """
-    if fits_broadcast(small, max_rows):
+    if fits_broadcast(small, max_bytes):
         small = F.broadcast(small)
     return large.join(small, on, how)

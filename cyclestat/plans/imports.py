@@ -5,11 +5,11 @@ Layout of an output folder:
 * ``rider_segments_dense``, ``stations_by_year``, ``bikes_by_year``: keyed by
   source year, stored partitioned by ``source_year``.
 * ``trips_daily``, ``trips_hourly``, ``station_departures``: keyed by date over
-  all years. Their per-year slices live in ``_slices/<table>/source_year=Y``
+  all years. Their per-year slices live in ``<output folder>.ledger/<table>/source_year=Y``
   (a date can appear in two years' files through late rows), and the table
   itself is the slices merged by key, rebuilt after every load.
 * ``stations``: the consolidated station list, sorted by station id.
-* ``_rejects``: files and lines that could not be loaded.
+* ``<output folder>.ledger/rejects``: files and lines that could not be loaded.
 
 Every write replaces only the years being loaded (dynamic partition
 overwrite), and the consolidated tables are rebuilt from stored data, so a
@@ -23,9 +23,9 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cyclestat.config import DEFAULT_CONFIG, CleaningConfig
 from cyclestat.operators import bikes, cleaning, ridership, segments, stations
@@ -78,7 +78,22 @@ def yearly_slices(trips: DataFrame) -> dict[str, DataFrame]:
 
 
 def _table_dir(out_dir: str, name: str) -> str:
-    return _path(out_dir, "_slices", name) if name in DATE_KEYED else _path(out_dir, name)
+    return _path(_ledger_dir(out_dir), name) if name in DATE_KEYED else _path(out_dir, name)
+
+
+def _ledger_dir(out_dir: str) -> str:
+    """Per-year slices and rejects, beside the output folder so that it holds tables only."""
+    return out_dir.rstrip("/") + ".ledger"
+
+
+def _empty_years(spark: SparkSession, path: str, years: set[int], written: DataFrame) -> None:
+    """Empty the partitions of requested years for which this run wrote no rows."""
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = fs_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for year in years:
+        partition = f"{path}/source_year={year}"
+        if fs.exists(fs_path(partition)):
+            summary.write_table(written.drop("source_year").limit(0), partition, mode="overwrite")
 
 
 def merge_date_slices(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
@@ -140,16 +155,23 @@ def _load_years(
     typed = cleaning.typed_lines(stamped, config, keep=("source_path", "file_error"))
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejects = delivered.scan_rejects(typed)
+        year = F.element_at(F.split("file_path", "/"), -2).try_cast("int")
+        rejects = delivered.scan_rejects(typed).withColumn("source_year", year)
         trips = cleaning.complete_trips(typed.where(F.col("file_error").isNull()), config)
-        writes = [lambda: summary.write_table(rejects, _path(out_dir, "_rejects"), mode="overwrite")]
-        for name, table in yearly_slices(trips).items():
+        rejects_dir, tables = _path(_ledger_dir(out_dir), "rejects"), yearly_slices(trips)
+        writes = [lambda: summary.write_table(rejects, rejects_dir, mode="overwrite", partition_by="source_year")]
+        for name, table in tables.items():
             writes.append(
                 lambda name=name, table=table: summary.write_table(
                     table, _table_dir(out_dir, name), mode="overwrite", partition_by="source_year"
                 )
             )
         run_concurrently(writes)
+        absent = lambda df: set(years) - {r.source_year for r in df.select("source_year").distinct().collect()}
+        _empty_years(spark, rejects_dir, absent(rejects), rejects)
+        if gone := absent(trips):
+            for name, table in tables.items():
+                _empty_years(spark, _table_dir(out_dir, name), gone, table)
     finally:
         typed.unpersist()
     _rebuild_consolidated(spark, out_dir)
@@ -217,12 +239,10 @@ def validate_output_tables(spark: SparkSession, out_dir: str) -> DataFrame:
 
     A table is a folder (or a single file) holding non-empty ``.csv`` data
     files whose first lines are identical headers; its rows are the data lines.
-    Hidden items (names starting with '_' or '.') are bookkeeping and skipped.
+    Every item is reported, hidden and stray ones too.
     """
     results = []
     for name, is_dir, data_files in sorted(_list_items(spark, out_dir)):
-        if name.startswith(("_", ".")):
-            continue
         path = _path(out_dir, name)
         csv_files = [f for f in data_files if f.endswith(".csv") and not f.startswith(("_", "."))]
         readable, rows = False, None
@@ -231,7 +251,7 @@ def validate_output_tables(spark: SparkSession, out_dir: str) -> DataFrame:
                 table = spark.read.option("header", True).csv(path)
                 if table.columns and all(c and not c.startswith("_c") for c in table.columns):
                     readable, rows = True, table.count()
-            except AnalysisException:
+            except PySparkException:
                 readable, rows = False, None
         results.append((name, readable, rows))
     return spark.createDataFrame(results, "table_name string, readable boolean, rows bigint")

@@ -22,6 +22,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
@@ -97,7 +98,7 @@ def list_files(
         kind.alias("kind"),
         "length",
         F.col("modificationTime").alias("modification_time"),
-    ).where(F.col("kind").isNotNull())
+    ).where(F.col("kind").isNotNull() & (F.element_at(F.split("path", "/"), -3) == "raw"))
 
 
 def scan_year_range(
@@ -187,7 +188,7 @@ def _is_data_member(name: str) -> bool:
 def _archive_lines(batches):
     """Inflate each archive and yield its CSV members' lines (header dropped) as Arrow batches.
 
-    A damaged archive (bad central directory or checksum) yields one row with
+    A damaged or encrypted archive yields one row with
     ``file_error`` set and no lines.
     """
     import pyarrow as pa
@@ -205,12 +206,12 @@ def _archive_lines(batches):
                 if archive.testzip() is not None:
                     raise zipfile.BadZipFile("checksum mismatch")
                 members = [m for m in archive.namelist() if _is_data_member(m)]
-            except (zipfile.BadZipFile, EOFError, ValueError, OSError) as exc:
+            except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, OSError, RuntimeError) as exc:
                 yield batch([path], [None], [f"unreadable_file: {exc}"])
                 continue
             for member in members:
                 with archive.open(member) as raw:
-                    text = io.TextIOWrapper(raw, encoding="utf-8", newline=None)
+                    text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline=None)
                     next(text, None)
                     out: list[str] = []
                     for line in text:
@@ -230,18 +231,13 @@ def read_zipped_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Archives cannot be split, so each is inflated whole by one Python task
     (``mapInArrow``); only raw lines cross back to the JVM, where
     :func:`parse_lines` binds fields exactly as for plain files. Members that
-    are not CSV data (such as ``__MACOSX/._*`` entries) are ignored. When the
-    archives arrive in fewer partitions than there are archives and cores,
-    they are spread first so that archives inflate in parallel.
+    are not CSV data (such as ``__MACOSX/._*`` entries) are ignored.
     """
     if not paths:
         return spark.createDataFrame([], LINE_SCHEMA)
     archives = spark.read.format("binaryFile").load(list(paths)).select(
         relative_path(F.col("path")).alias("source_path"), "content"
     )
-    wanted = min(len(paths), spark.sparkContext.defaultParallelism)
-    if archives.rdd.getNumPartitions() < wanted:
-        archives = archives.repartition(wanted)
     lines = archives.mapInArrow(_archive_lines, "source_path string, line string, file_error string")
     return parse_lines(lines)
 

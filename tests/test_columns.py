@@ -103,3 +103,9 @@ def test_glob_to_regex():
     rx = re.compile(C.glob_to_regex("*bikeshare*"))
     assert rx.match("201306-bikeshare-tripdata_1.csv")
     assert not rx.match("201306-Bikeshare.csv")
+
+
+def test_only_finite_decimal_text_is_a_number(spark):
+    texts = ["72", " 72.9", "-1e2", "72f", "72d", "0x1p3", "Infinity", "NAN", "1e999", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(C.lenient_long("t"), C.round_coord("t")).collect()
+    assert [tuple(r) for r in rows] == [(72, 72.0), (72, 72.9), (-100, -100.0)] + [(None, None)] * 8

@@ -94,6 +94,19 @@ def test_reload_replaces_only_one_year(spark, land, tmp_path):
     assert sorted(map(tuple, bikes_before)) == sorted(map(tuple, bikes_after))
 
 
+def test_reload_empties_a_year_whose_only_file_is_damaged(spark, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    landing.write(root, "raw/2014/201412-bikeshare-trips.csv", landing.csv_text(golden.HEADER_2014, golden.LINES_2014))
+    landing.write(root, "raw/2015/201501-bikeshare-trips.csv", landing.csv_text(golden.HEADER_2015, golden.LINES_2015))
+    imports.import_trips(spark, root, out)
+    kept = sorted(map(tuple, imports.read_output(spark, out, "bikes_by_year").where("source_year = 2014").collect()))
+    os.remove(os.path.join(root, "raw/2015/201501-bikeshare-trips.csv"))
+    landing.write(root, "raw/2015/201501-bikeshare-trips.zip", "PK made-up damaged archive")
+    counts = {r["table_name"]: r["rows"] for r in imports.import_trip_year(spark, root, out, 2015).collect()}
+    assert set(counts.values()) == {0}
+    assert sorted(map(tuple, imports.read_output(spark, out, "bikes_by_year").collect())) == kept
+
+
 def test_validation_flags_items_that_are_not_tables(spark, land, tmp_path):
     root, _ = land
     out = str(tmp_path / "out")
