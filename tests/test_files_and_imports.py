@@ -101,7 +101,7 @@ def test_reload_empties_a_year_whose_only_file_is_damaged(spark, tmp_path):
     imports.import_trips(spark, root, out)
     kept = sorted(map(tuple, imports.read_output(spark, out, "bikes_by_year").where("source_year = 2014").collect()))
     os.remove(os.path.join(root, "raw/2015/201501-bikeshare-trips.csv"))
-    landing.write(root, "raw/2015/201501-bikeshare-trips.zip", "PK made-up damaged archive")
+    landing.write(root, "raw/2015/201501-bikeshare-trips.zip", b"PK made-up damaged archive")
     counts = {r["table_name"]: r["rows"] for r in imports.import_trip_year(spark, root, out, 2015).collect()}
     assert set(counts.values()) == {0}
     assert sorted(map(tuple, imports.read_output(spark, out, "bikes_by_year").collect())) == kept
