@@ -20,6 +20,7 @@ from cyclestat.operators import (
     cleaning_sql,
     graph,
     learning,
+    operations,
     profiling,
     ridership,
     segments,
@@ -313,6 +314,31 @@ def station_rebalancing_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_rebalancing_needs(trips, tables.calendar_days(spark, data_dir))
 
 
+def station_idle_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.station_idle_days(cleaned(spark, data_dir))
+
+
+def trip_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.trip_duration_outliers(cleaned(spark, data_dir))
+
+
+def rider_age_profile_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.rider_age_profile_by_station(cleaned(spark, data_dir))
+
+
+def fleet_in_service_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.fleet_in_service_daily(cleaned(spark, data_dir), tables.calendar_days(spark, data_dir))
+
+
+def ride_time_by_clock_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips = cleaned(spark, data_dir, keep=("start_time",))
+    return operations.ride_time_by_clock_hour(trips, tables.calendar_days(spark, data_dir))
+
+
+def overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operations.overlapping_rides(cleaned(spark, data_dir, keep=("start_time",)))
+
+
 # Column rules applied to the distinct raw values of the considered lines, one
 # report per rule: what each spelling found in the delivered data turns into.
 

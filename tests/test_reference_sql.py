@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from cyclestat.operators import bikes, cleaning_sql, graph, profiling, ridership, segments, stations
+from cyclestat.operators import bikes, cleaning_sql, graph, operations, profiling, ridership, segments, stations
 from cyclestat.plans import reports
 from cyclestat.sources import files as delivered
 from cyclestat.streaming import trips as streams
@@ -74,6 +74,12 @@ CASES = {
     "stream_trips_daily": (streams.stream_trips_daily, over(ridership.TRIPS_DAILY_SQL)),
     "stream_bike_last_seen": (streams.stream_bike_last_seen, over(streams.BIKE_LAST_SEEN_SQL, cleaning_sql.CLEAN_TRIPS_WITH_START_TIME_SQL)),
     "stream_station_list": (streams.stream_station_list, over(stations.STATIONS_SQL)),
+    "station_idle_days": (reports.station_idle_days, over(operations.STATION_IDLE_DAYS_SQL)),
+    "trip_duration_outliers": (reports.trip_duration_outliers, over(operations.TRIP_DURATION_OUTLIERS_SQL)),
+    "rider_age_profile_by_station": (reports.rider_age_profile_by_station, over(operations.RIDER_AGE_PROFILE_BY_STATION_SQL)),
+    "fleet_in_service_daily": (reports.fleet_in_service_daily, over(operations.FLEET_IN_SERVICE_DAILY_SQL)),
+    "ride_time_by_clock_hour": (reports.ride_time_by_clock_hour, over(operations.RIDE_TIME_BY_CLOCK_HOUR_SQL, cleaning_sql.CLEAN_TRIPS_WITH_START_TIME_SQL)),
+    "overlapping_rides": (reports.overlapping_rides, over(operations.OVERLAPPING_RIDES_SQL, cleaning_sql.CLEAN_TRIPS_WITH_START_TIME_SQL)),
     "fill_station_ids": (reports.fill_station_ids, reports.FILL_STATION_IDS_SQL),
     "cast_lenient_int": (reports.cast_lenient_int, reports.CAST_LENIENT_INT_SQL),
     "round_coordinates": (reports.round_coordinates, reports.ROUND_COORDINATES_SQL),
@@ -95,7 +101,8 @@ def test_matches_reference_sql_small(spark, data_root, name):
 
 
 ODD_CASES = ["parse_start_date", "start_hour", "impute_birth_year", "clean_trips", "rider_segments_dense", "stations_by_year", "bikes_by_year", "bike_relocations",
-             "cleaning_drop_reasons", "file_row_counts", "null_token_profile", "duplicate_trip_rows", "station_coordinate_drift"]
+             "cleaning_drop_reasons", "file_row_counts", "null_token_profile", "duplicate_trip_rows", "station_coordinate_drift", "station_idle_days", "trip_duration_outliers",
+             "rider_age_profile_by_station", "fleet_in_service_daily", "ride_time_by_clock_hour", "overlapping_rides"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
