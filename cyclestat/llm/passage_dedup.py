@@ -108,7 +108,8 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     keyed = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("doc"), "text")
     found = stored(keyed.mapInArrow(_anchor_rows, "doc long, at int, anchor long"), "anchors")
     spread = found.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-    places = found.join(spread.where("low <> high").select("anchor"), "anchor").groupBy("doc").agg(F.collect_set("at").alias("places"))
+    shared = found.join(spread.where("low <> high").select("anchor"), "anchor")
+    places = stored(shared.groupBy("doc").agg(F.collect_set("at").alias("places")), "places")
     paragraphs = stored(
         keyed.join(places.hint("shuffle_hash"), "doc").select("doc", "text", "places").dropDuplicates(["doc"])
         .mapInArrow(_paragraph_rows, "doc long, start long, end long, wording long, bands array<long>, shingles array<int>"),

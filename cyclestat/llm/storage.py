@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclestat.session import checkpoint_dir
 
+#: Lets Spark delete the shuffle files of a query when the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the session's ``spark.checkpoint.dir``."""
@@ -18,11 +21,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet in a new shared folder and read it back.
 
     This cuts the lineage with files that survive the loss of executors, and
-    makes values such as ``monotonically_increasing_id`` fixed.
+    makes values such as ``monotonically_increasing_id`` fixed. The shuffle files
+    behind it are deleted at once, as the written table takes their place.
     """
-    path = shared_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = shared_folder(spark, purpose), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
