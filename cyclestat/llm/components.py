@@ -19,8 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     shuffle. Null ids are left out.
     """
     turn = lambda c: F.struct(F.xxhash64(c).alias("turn"), F.col(c).alias("vertex"))
-    edges = stored(links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).where("a <> b"), "links")
-    own = links.select(F.col("a").cast("long").alias("id")).union(links.select(F.col("b").cast("long"))).where("id is not null")
+    given = stored(links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")), "links")
+    edges = given.where("a <> b")
+    own = given.select(F.col("a").alias("id")).union(given.select("b")).where("id is not null")
     rounds = []
     while not edges.isEmpty():
         both = edges.select(F.col("a").alias("id"), turn("b").alias("t")).union(edges.select(F.col("b"), turn("a")))
