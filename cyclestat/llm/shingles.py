@@ -10,7 +10,7 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 #: Texts are hashed together until they add up to this many bytes. The working
 #: arrays take about 60 times as much.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -102,23 +102,26 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         if 0 < len(words) < SHINGLE_WORDS:
             yield mixed((words * _ORDER[: len(words)]).sum(keepdims=True))
         else:
-            yield np.unique(shingles)
+            ordered = np.sort(shingles)  # several times faster than np.unique on random values
+            yield ordered[np.diff(ordered, prepend=~ordered[:1]) != 0]
 
 
 class MinHash:
-    """``size`` independent minima of a set of 64-bit hashes."""
+    """``size`` independent minima of a set of 64-bit hashes, taken over their upper halves."""
 
     def __init__(self, size: int, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.factors = rng.integers(1, 1 << 63, size, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.shifts = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        self.factors = rng.integers(1, 1 << 31, (size, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+        self.shifts = rng.integers(0, 1 << 32, (size, 1), dtype=np.uint32)
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        least = np.full(len(self.factors), np.iinfo(np.uint64).max, np.uint64)
-        for at in range(0, len(hashes), 512):
-            part = hashes[at : at + 512, None] * self.factors + self.shifts
-            np.minimum(least, part.min(axis=0), out=least)
-        return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        upper = (hashes >> np.uint64(32)).astype(np.uint32)
+        least = np.full(len(self.factors), np.iinfo(np.uint32).max, np.uint32)
+        for at in range(0, len(upper), 1024):
+            part = upper[at : at + 1024] * self.factors
+            part += self.shifts
+            np.minimum(least, part.min(axis=1), out=least)
+        return least.view(np.int32)
 
 
 def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
