@@ -51,22 +51,14 @@ def fewest_matches(threshold: float, tolerance: float) -> list[int]:
     return [next(m for m in range(n + 1) if chance(m, n) >= tolerance) for n in STEPS]
 
 
-def likely_pairs(left: np.ndarray, right: np.ndarray, fewest: list[int]) -> np.ndarray:
-    """Matrix of the pairs of signatures that survive every step."""
-    alive = np.ones((len(left), len(right)), bool)
-    matches, done = np.zeros(alive.shape, np.int16), 0
+def likely_partners(signature: np.ndarray, others: np.ndarray, fewest: list[int]) -> np.ndarray:
+    """Numbers of the other signatures that survive every step against this one."""
+    near, matches, done = np.arange(len(others)), 0, 0
     for step, least in zip(STEPS, fewest):
-        rows, cols = np.flatnonzero(alive.any(axis=1)), np.flatnonzero(alive.any(axis=0))
-        if not len(rows):
-            break
-        block = np.ix_(rows, cols)
-        more = np.zeros((len(rows), len(cols)), np.int16)
-        for k in range(done, step):
-            more += left[rows, k, None] == right[None, cols, k]
-        matches[block] += more
-        alive &= matches >= least
-        done = step
-    return alive
+        matches = matches + (others[near, done:step] == signature[done:step]).sum(axis=1)
+        stay = matches >= least
+        near, matches, done = near[stay], matches[stay], step
+    return near
 
 
 def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -222,11 +214,11 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
             waiting, left = [left[0]], left[1:]
             while waiting and len(left):
                 at = waiting.pop()
-                near = likely_pairs(signature[at : at + 1], signature[left], fewest)[0]
-                a += [ids[at]] * int(near.sum())
+                near = likely_partners(signature[at], signature[left], fewest)
+                a += [ids[at]] * len(near)
                 b += list(ids[left[near]])
                 waiting += list(left[near])
-                left = left[~near]
+                left = np.delete(left, near)
         return {"a": np.array(a, np.int64), "b": np.array(b, np.int64)}
 
     likely = connected_components(stored(_in_blocks(together.join(signatures, "doc"), "bucket", connect, "a long, b long"), "likely"))
@@ -236,7 +228,9 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
         signature, block, copies = np.stack(unit["signature"]), unit["block"], unit["copies"]
         first = np.flatnonzero(block == block.min())
         second = np.flatnonzero(block == block.max())
-        alive = likely_pairs(signature[first], signature[second], fewest)
+        alive = np.zeros((len(first), len(second)), bool)
+        for i, at in enumerate(first):
+            alive[i, likely_partners(signature[at], signature[second], fewest)] = True
         rows, cols = np.flatnonzero(alive.any(axis=1)), np.flatnonzero(alive.any(axis=0))
         shared = shared_shingles([unit["shingles"][first[i]] for i in rows], [unit["shingles"][second[i]] for i in cols])
         size = np.array([len(s) for s in unit["shingles"]])
