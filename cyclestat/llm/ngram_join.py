@@ -80,7 +80,7 @@ def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarr
     return out
 
 
-def _forest(linked: np.ndarray) -> np.ndarray:
+def forest(linked: np.ndarray) -> np.ndarray:
     """For each vertex of a square matrix of links, the first vertex of its component."""
     root = np.full(len(linked), -1)
     for start in range(len(linked)):
@@ -116,7 +116,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc"), list_array(sets, pa.int64())], names=["doc", "shingles"])
 
 
-def _in_blocks(members: DataFrame, group: str, work: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+def in_blocks(members: DataFrame, group: str, work: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
     """Apply ``work`` to every pair of blocks of every group.
 
     ``work`` gets the columns of the rows as numpy arrays or lists, with ``block``,
@@ -221,7 +221,7 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
                 left = np.delete(left, near)
         return {"a": np.array(a, np.int64), "b": np.array(b, np.int64)}
 
-    likely = connected_components(stored(_in_blocks(together.join(signatures, "doc"), "bucket", connect, "a long, b long"), "likely"))
+    likely = connected_components(stored(in_blocks(together.join(signatures, "doc"), "bucket", connect, "a long, b long"), "likely"))
     likely = stored(likely.withColumnRenamed("id", "doc"), "likely-groups")
 
     def verify(unit: dict) -> dict:
@@ -239,12 +239,12 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
         linked[np.ix_(first[rows], second[cols])] = alive[np.ix_(rows, cols)] & (shared >= threshold * either - 1e-6)
         linked |= linked.T
         np.fill_diagonal(linked, False)
-        return {"doc": unit["doc"], "links": linked @ copies, "near": unit["doc"][_forest(linked)]}
+        return {"doc": unit["doc"], "links": linked @ copies, "near": unit["doc"][forest(linked)]}
 
     texts = keyed.join(likely.hint("shuffle_hash"), "doc").select("doc", "text").dropDuplicates(["doc"])
     sets = texts.mapInArrow(_sets, "doc long, shingles array<long>")
     grouped = likely.join(sets, "doc").join(signatures, "doc").join(classes.select("doc", "copies"), "doc")
-    verified = stored(_in_blocks(grouped, "component", verify, "doc long, links long, near long"), "verified")
+    verified = stored(in_blocks(grouped, "component", verify, "doc long, links long, near long"), "verified")
 
     groups = connected_components(verified.select(F.col("doc").alias("a"), F.col("near").alias("b")))
     links = verified.groupBy("doc").agg(F.sum("links").alias("links"))

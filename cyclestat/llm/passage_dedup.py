@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestat.llm.components import connected_components
+from cyclestat.llm.ngram_join import forest, in_blocks, shared_shingles
 from cyclestat.llm.shingles import SHINGLE_WORDS, list_array, mixed, shingle_hashes, word_hashes, word_places, word_runs
 from cyclestat.llm.storage import read_table, stored
 
@@ -96,6 +97,41 @@ def _paragraph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 ], names=["doc", "start", "end", "wording", "bands", "shingles"])
 
 
+def similar_wordings(wordings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """(a, b): links between wordings that have a band in common and at least this
+    Jaccard similarity.
+
+    All members of a band are compared with each other, large bands in pairs of
+    blocks. The links of a block connect whatever its similar pairs connect.
+    """
+    sets = wordings.select(F.col("wording").alias("doc"), F.array_distinct("shingles").alias("shingles"))
+    keys = wordings.select(F.col("wording").alias("doc"), F.explode("bands").alias("band"))
+    # Bands with the same members are looked at once.
+    spread = stored(
+        keys.groupBy("band").agg(F.count("*").alias("n"), F.min("doc").alias("a"), F.max("doc").alias("b"), F.sum(F.xxhash64("doc") % (1 << 40)).alias("who"))
+        .where("n > 1").groupBy("n", "a", "b", "who").agg(F.min("band").alias("band")),
+        "bands",
+    )
+    side = lambda name: sets.select(F.col("doc").alias(name), F.col("shingles").alias(f"{name}_set"))
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    similar = common >= threshold * (F.size("a_set") + F.size("b_set") - common)
+    pairs = spread.where("n = 2").select("a", "b").join(side("a"), "a").join(side("b"), "b").where(similar).select("a", "b")
+
+    def connect(unit: dict) -> dict:
+        held, block, ids = unit["shingles"], unit["block"], unit["doc"]
+        first, second = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        shared = shared_shingles([held[i] for i in first], [held[i] for i in second])
+        size = np.array([len(s) for s in held])
+        linked = np.zeros((len(ids), len(ids)), bool)
+        linked[np.ix_(first, second)] = shared >= threshold * (size[first, None] + size[None, second] - shared) - 1e-6
+        root = forest(linked | linked.T)
+        joined = np.flatnonzero(root != np.arange(len(ids)))
+        return {"a": ids[joined], "b": ids[root[joined]]}
+
+    larger = keys.join(spread.where("n > 2").select("band"), "band").join(sets, "doc")
+    return pairs.unionByName(in_blocks(larger, "band", connect, "a long, b long"))
+
+
 def repeated_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(row, doc_id, start, end, cluster, keeper): paragraphs that occur, nearly
     alike, in at least two documents.
@@ -117,14 +153,7 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     )
 
     wordings = stored(paragraphs.groupBy("wording").agg(F.first("bands").alias("bands"), F.first("shingles").alias("shingles")), "wordings")
-    keys = wordings.select("wording", F.explode("bands").alias("band"))
-    firsts = keys.groupBy("band").agg(F.min("wording").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = keys.join(firsts, "band").where("wording <> first").select("wording", "first").distinct()
-    sets = lambda name: wordings.select(F.col("wording").alias(name), F.array_distinct("shingles").alias(f"{name}_set"))
-    common = F.size(F.array_intersect("wording_set", "first_set"))
-    similar = common >= threshold * (F.size("wording_set") + F.size("first_set") - common)
-    links = pairs.join(sets("wording"), "wording").join(sets("first"), "first").where(similar)
-    clusters = connected_components(links.select(F.col("wording").alias("a"), F.col("first").alias("b")))
+    clusters = connected_components(similar_wordings(wordings, threshold))
 
     ids = stored(
         docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("doc"), F.xxhash64("doc_id", "text").alias("row")), "text-ids"

@@ -100,6 +100,15 @@ def test_repeated_passages_are_cut_wherever_they_stand(documents):
         assert got[i].text.startswith(prose(i, 40)) and got[i].text.endswith(prose(i + 50, 30))
 
 
+def test_all_wordings_of_a_band_are_compared(spark, monkeypatch):
+    near = lambda start, *own: [*range(start, start + 30), *own]
+    rows = [(1, [7], near(0, 1000)), (2, [7], near(100, 1001)), (3, [7], near(100, 1002)), (4, [7, 8], near(200, 1003)), (5, [7, 8], near(200, 1004)), (6, [9], near(0, 1000))]
+    wordings = spark.createDataFrame(rows, "wording long, bands array<long>, shingles array<int>")
+    for block in (1024, 2):
+        monkeypatch.setattr(ngram_join, "BLOCK", block)
+        assert {tuple(sorted(r)) for r in passage_dedup.similar_wordings(wordings).collect()} == {(2, 3), (4, 5)}
+
+
 def test_mix_meets_targets(documents):
     rows = [(i, prose(i, 1 + i % 40), "en", "abcdef"[min(i % 11, 5)]) for i in range(300)] + [(400, "one", "en", "tiny")] + ODD
     got = mixing.mix(documents(rows)).collect()
