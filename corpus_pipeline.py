@@ -16,9 +16,12 @@ from cyclestat.llm.mixing import mix
 from cyclestat.llm.ngram_join import similarity_join
 from cyclestat.llm.storage import read_table, stored
 
-#: A text of at least this many characters whose best cosine is lower than this is
-#: in none of the known languages. Short texts have low cosines in any language.
-LONG_TEXT, LEAST_COSINE = 200, 0.15
+#: A text whose different words have at least this many characters and whose best
+#: cosine is lower than this is in none of the known languages. Texts of few words
+#: have low cosines in any language. With each of four languages left out of the
+#: prototypes in turn, over 99 % of its long texts score less than 0.35, and over
+#: 99 % of them score more once the language is known.
+LONG_TEXT, LEAST_COSINE = 200, 0.35
 
 
 def _key() -> F.Column:
@@ -33,7 +36,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify(docs, prototypes)
-    foreign = (F.length("text") >= LONG_TEXT) & (F.col("score") < LEAST_COSINE)
+    different_words = F.array_join(F.array_distinct(F.split(F.lower("text"), r"\s+")), " ")
+    foreign = (F.col("score") < LEAST_COSINE) & (F.length(different_words) >= LONG_TEXT)
     return found.where((F.col("lang_pred") != UNKNOWN) & ~foreign).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
