@@ -19,10 +19,6 @@ SKETCH_LOG_K = 11
 #: Estimates closer to the threshold than this share of it (over four standard
 #: errors) are settled by exact counts.
 NEAR = 0.1
-#: Boilerplate that makes up more than this share of a document's characters is
-#: no frame around a text but a copy of a whole text. It stays, for near-duplicate
-#: detection to find.
-MAX_SHARE = 0.5
 
 
 def _lines(text: Column) -> Column:
@@ -35,12 +31,16 @@ def _line_key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def _line_keys(text: Column) -> Column:
+    return F.array_compact(F.transform(_lines(text), _line_key))
+
+
 def shared_lines(docs: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """Keys of the lines that at least ``min_sites`` different sites carry.
 
     A null site counts as no site.
     """
-    keys = F.array_distinct(F.array_compact(F.transform(_lines(F.col("text")), _line_key)))
+    keys = F.array_distinct(_line_keys(F.col("text")))
     lines = stored(
         docs.where(F.col(site_col).isNotNull() & F.col("text").isNotNull())
         .select(F.xxhash64(site_col).alias("site"), F.explode(keys).alias("line")),
@@ -61,34 +61,38 @@ def shared_lines(docs: DataFrame, site_col: str = "source", min_sites: int = MIN
     return spread.where(~near).unionByName(exact).where(F.col("sites") >= min_sites).select("line")
 
 
-def remove_shared_lines(
-    docs: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES, max_share: float = MAX_SHARE
-) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and the columns
     ``n_lines`` and ``n_removed``.
 
     Every row and every other column stays. Lines are compared without outer
     white space; blank lines are never boilerplate. A null text stays null, with 0
-    lines. Documents that mostly consist of shared lines stay whole (``MAX_SHARE``).
-    Repeated rows are each cleaned. Column names of the form ``_shared_*`` are reserved.
+    lines. Lines go however much of a document they make up. Only a text that stands
+    line for line on ``min_sites`` sites stays whole: its lines are shared because the
+    text was copied, and near-duplicate detection finds the copies. Repeated rows are
+    each cleaned. Column names of the form ``_shared_*`` are reserved.
     """
     if not docs.columns:
         raise ValueError("no columns")
     shared = stored(shared_lines(docs, site_col, min_sites), "shared-lines")
     row = F.xxhash64("text")  # equal texts share their lines, so the text's hash is key enough
+    keyed = docs.where(F.col("text").isNotNull()).withColumn("_shared_keys", _line_keys(F.col("text")))
+    whole = F.xxhash64("_shared_keys")
+    copied = (
+        keyed.where(F.col(site_col).isNotNull()).select(whole.alias("whole"), F.xxhash64(site_col).alias("site"))
+        .distinct().groupBy("whole").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites).select("whole")
+    )
     hits = (
-        docs.where(F.col("text").isNotNull())
-        .select(row.alias("_shared_row"), F.explode(F.array_distinct(F.array_compact(F.transform(_lines(F.col("text")), _line_key)))).alias("line"))
-        .join(shared, "line").groupBy("_shared_row").agg(F.collect_set("line").alias("_shared_lines"))
+        keyed.select(row.alias("_shared_row"), whole.alias("whole"), F.explode(F.array_distinct("_shared_keys")).alias("line"))
+        .join(shared, "line").groupBy("_shared_row", "whole").agg(F.collect_set("line").alias("_shared_lines"))
+        .join(copied, "whole", "left_anti").drop("whole")
     )
     lines = _lines(F.col("text"))
     hit = lambda x: F.coalesce(F.array_contains("_shared_lines", _line_key(x)), F.lit(False))
     kept = F.filter(lines, lambda x: ~hit(x))
-    length = lambda xs: F.aggregate(xs, F.lit(0), lambda n, x: n + F.length(x))
-    removable = F.col("_shared_lines").isNotNull() & (length(kept) >= (1 - max_share) * length(lines))
     return (
         docs.withColumn("_shared_row", row).join(hits.hint("shuffle_hash"), "_shared_row", "left")
-        .withColumn("_shared_kept", F.when(removable, kept))
+        .withColumn("_shared_kept", F.when(F.col("_shared_lines").isNotNull(), kept))
         .withColumns({
             "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)),
             "n_removed": F.when(F.col("_shared_kept").isNull(), 0).otherwise(F.size(lines) - F.size("_shared_kept")),

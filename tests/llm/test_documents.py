@@ -52,6 +52,14 @@ def test_shared_lines_go_and_copies_of_whole_texts_stay(documents):
     assert got[3].size == "extra"
 
 
+def test_shared_lines_go_from_short_pages_too(documents):
+    menu = prose(77, 40)
+    rows = [(i, f"{menu}\nown {prose(i, 2)}", "en", f"s{i}") for i in range(9)]
+    rows += [(20 + i, f"{menu}\n{prose(55, 3)}", "en", f"s{i}") for i in range(2)]
+    got = line_dedup.remove_shared_lines(documents(rows)).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == {i: (t.split("\n")[1], 1) for i, t, *_ in rows}
+
+
 def test_lines_on_fewer_sites_stay(documents):
     rows = [(i, f"{prose(i, 12)}\nshared line", "en", f"s{i % 7}") for i in range(30)]
     assert {r.n_removed for r in line_dedup.remove_shared_lines(documents(rows)).collect()} == {0}
