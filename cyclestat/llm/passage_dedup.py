@@ -1,10 +1,11 @@
 """Removal of passages that repeat across documents.
 
-Repeated passages keep no common border: they may start and end inside a line. So
-paragraphs are cut by content. In every stretch of text the five-word shingle
-with the smallest hash is an anchor, and a paragraph is the run of words behind
-an anchor; two copies of a passage have the same anchors wherever they stand.
-Paragraphs whose anchor occurs once in the corpus are passed over. The others get
+Every line is a paragraph, and so is a short text as a whole. But repeated passages
+may also start and end inside a line. So paragraphs are cut by content as well. In
+every stretch of text the five-word shingle with the smallest hash is an anchor,
+and a paragraph is the run of words behind an anchor; two copies of a passage have
+the same anchors wherever they stand. Paragraphs whose anchor, or whose MinHash
+bands if they are lines, occur in one text only are passed over. The others get
 MinHash bands; colliding paragraphs are joined, verified by exact Jaccard
 similarity and clustered by connected components. One occurrence stays, the
 others are cut out.
@@ -22,11 +23,11 @@ from pyspark.sql import functions as F
 
 from cyclestat.llm.components import connected_components
 from cyclestat.llm.ngram_join import forest, in_blocks, shared_shingles
-from cyclestat.llm.shingles import SHINGLE_WORDS, list_array, mixed, shingle_hashes, word_hashes, word_places, word_runs
+from cyclestat.llm.shingles import SHINGLE_WORDS, line_runs, list_array, mixed, shingle_hashes, word_hashes, word_places
 from cyclestat.llm.storage import read_table, stored
 
 THRESHOLD = 0.8
-#: Words in a paragraph, and shingles among which one is an anchor. Every repeated
+#: Words in a paragraph cut by content, and shingles among which one is an anchor. Every repeated
 #: passage of 36 + 16 - 1 = 51 words holds at least one whole paragraph.
 PARAGRAPH_WORDS, STRETCH = 36, 16
 #: Share of the pairs at the threshold that the bands have to find.
@@ -58,42 +59,75 @@ def anchors(shingles: np.ndarray, stretch: int = STRETCH) -> np.ndarray:
     return np.flatnonzero(sliding(np.maximum, least, stretch) == shingles)
 
 
+def over_runs(op: np.ufunc, x: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``op`` over ``x[start:end]`` for every run; runs are not empty and may overlap."""
+    return op.reduceat(np.append(x, x[:1]), np.stack([starts, ends], axis=1).ravel())[::2]
+
+
+def run_bands(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One row of MinHash bands for every run of shingles."""
+    factors = np.random.default_rng(3).integers(1, 1 << 63, band_count(), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return np.stack([over_runs(np.minimum, mixed(shingles * f), starts, ends) + np.uint64(i) for i, f in enumerate(factors)], axis=1)
+
+
+def natural_paragraphs(borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words and numbers of words of the lines that hold a shingle, and of the
+    whole text if it may be too short for a paragraph cut by content."""
+    at, words = borders[:-1], np.diff(borders)
+    if len(words) > 1 and borders[-1] < PARAGRAPH_WORDS + STRETCH - 1:
+        at, words = np.append(at, 0), np.append(words, borders[-1])
+    long = words >= SHINGLE_WORDS
+    return at[long], words[long]
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     length = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
     for batch in batches:
-        places, hashes = [], []
-        for _, shingles in word_runs(batch.column("text")):
-            at = anchors(shingles)
-            at = at[at + length <= len(shingles)]
-            places.append(at.astype(np.int32))
-            hashes.append(shingles[at].view(np.int64))
-        docs = np.repeat(batch.column("doc").to_numpy(), [len(p) for p in places])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs), pa.array(np.concatenate(places)), pa.array(np.concatenate(hashes))], names=["doc", "at", "anchor"]
-        )
+        places, sizes, hashes = [], [], []
+        for shingles, borders in line_runs(batch.column("text")):
+            cut = anchors(shingles)
+            cut = cut[cut + length <= len(shingles)]
+            at, words = natural_paragraphs(borders)
+            keys = run_bands(shingles, at, at + words - SHINGLE_WORDS + 1) if len(at) else np.empty((0, band_count()), np.uint64)
+            places.append(np.concatenate([cut, np.repeat(at, keys.shape[1])]).astype(np.int32))
+            sizes.append(np.concatenate([np.full(len(cut), PARAGRAPH_WORDS), np.repeat(words, keys.shape[1])]).astype(np.int32))
+            hashes.append(np.concatenate([shingles[cut], keys.ravel()]).view(np.int64))
+        if places:
+            docs = np.repeat(batch.column("doc").to_numpy(), [len(p) for p in places])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs), pa.array(np.concatenate(places)), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(hashes))],
+                names=["doc", "at", "words", "anchor"],
+            )
 
 
 def _paragraph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, text, places) in, one row per paragraph out.
+    """(doc, text, places) in, one row per paragraph out. A place is the number of
+    the first word and, in the lower half, that of words.
 
     Shingles are kept as 32-bit hashes: among the 64 of a pair two coincide by
-    chance once in two million pairs.
+    chance once in two million pairs. A paragraph that ends with its line takes the
+    line's last punctuation along.
     """
-    length, bands = PARAGRAPH_WORDS - SHINGLE_WORDS + 1, band_count()
-    rng = np.random.default_rng(3)
-    factors = rng.integers(1, 1 << 63, bands, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
         for doc, text, places in zip(batch.column("doc"), batch.column("text"), batch.column("places")):
-            data, at = np.frombuffer(text.as_buffer(), np.uint8), np.sort(places.values.to_numpy())
+            data, place = np.frombuffer(text.as_buffer(), np.uint8), np.sort(places.values.to_numpy())
             starts, ends = word_places(data, np.array([0, len(data)]))
-            runs = np.lib.stride_tricks.sliding_window_view(shingle_hashes(word_hashes(data, starts, ends)), length)
-            for some in np.array_split(at, len(at) // 4096 + 1):
-                shingles = runs[some]
-                keys = np.stack([mixed(shingles * f).min(axis=1) for f in factors], axis=1) + np.arange(bands, dtype=np.uint64)
+            shingles = shingle_hashes(word_hashes(data, starts, ends))
+            upper = (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            line_ends = np.append(np.flatnonzero(data == ord("\n")), len(data))
+            following = np.append(starts, len(data) + 1)
+            for some in np.array_split(place, len(place) // 4096 + 1):
+                at, words = some >> 32, some & 0xFFFFFFFF
+                last = ends[at + words - 1]
+                line_end = line_ends[np.searchsorted(line_ends, last)]
+                behind = at + words - SHINGLE_WORDS + 1
+                offsets = np.append(0, np.cumsum(behind - at))
+                inside = np.arange(offsets[-1]) + np.repeat(at - offsets[:-1], behind - at)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(some), doc.as_py())), pa.array(starts[some]), pa.array(ends[some + PARAGRAPH_WORDS - 1]),
-                    pa.array(mixed((shingles * shingles).sum(axis=1)).view(np.int64)),
-                    list_array(list(keys.view(np.int64)), pa.int64()), list_array(list((shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.int32()),
+                    pa.array(np.full(len(some), doc.as_py())), pa.array(starts[at]), pa.array(np.where(following[at + words] > line_end, line_end, last)),
+                    pa.array(mixed(over_runs(np.add, shingles * shingles, at, behind)).view(np.int64)),
+                    list_array(list(run_bands(shingles, at, behind).view(np.int64)), pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(upper[inside])),
                 ], names=["doc", "start", "end", "wording", "bands", "shingles"])
 
 
@@ -142,10 +176,10 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     the first of them also with the paragraphs it shares with other texts.
     """
     keyed = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("doc"), "text")
-    found = stored(keyed.mapInArrow(_anchor_rows, "doc long, at int, anchor long"), "anchors")
+    found = stored(keyed.mapInArrow(_anchor_rows, "doc long, at int, words int, anchor long"), "anchors")
     spread = found.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
     shared = found.join(spread.where("low <> high").select("anchor"), "anchor")
-    places = stored(shared.groupBy("doc").agg(F.collect_set("at").alias("places")), "places")
+    places = stored(shared.groupBy("doc").agg(F.collect_set(F.shiftleft(F.col("at").cast("long"), 32) + F.col("words")).alias("places")), "places")
     paragraphs = stored(
         keyed.join(places.hint("shuffle_hash"), "doc").select("doc", "text", "places").dropDuplicates(["doc"])
         .mapInArrow(_paragraph_rows, "doc long, start long, end long, wording long, bands array<long>, shingles array<int>"),
@@ -155,8 +189,9 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     wordings = stored(paragraphs.groupBy("wording").agg(F.first("bands").alias("bands"), F.first("shingles").alias("shingles")), "wordings")
     clusters = connected_components(similar_wordings(wordings, threshold))
 
+    has_word = F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7f]")
     ids = stored(
-        docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("doc"), F.xxhash64("doc_id", "text").alias("row")), "text-ids"
+        docs.where(has_word).select("doc_id", F.xxhash64("text").alias("doc"), F.xxhash64("doc_id", "text").alias("row")), "text-ids"
     )
     first = F.min(F.struct("doc_id", "row"))
     texts = ids.groupBy("doc").agg(first.alias("first"), F.max("doc_id").alias("last_id")).select("doc", "first.*", "last_id")
@@ -170,8 +205,7 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     inside = placed.join(spread.where("low <> high").drop("low", "high"), "cluster")
 
     # A text that several documents have in full is one long passage of them all.
-    long_texts = found.select("doc").distinct()
-    whole = texts.where("doc_id < last_id").join(long_texts, "doc").select("doc", F.col("doc_id").alias("keeper"))
+    whole = texts.where("doc_id < last_id").select("doc", F.col("doc_id").alias("keeper"))
     copies = ids.distinct().join(whole, "doc").select(
         F.col("doc").alias("cluster"), "row", "doc_id", F.lit(0).cast("long").alias("start"), F.lit(WHOLE).alias("end"), "keeper"
     )
@@ -207,9 +241,10 @@ def without_repeated_passages(docs: DataFrame, threshold: float = THRESHOLD) ->
 
     A passage stays in the document with the smallest doc_id. Passages that repeat
     only inside one document, and documents without common passages, are left
-    alone and not returned. Passages under 36 words are never found, those of 51
-    words or more always. Null, empty and short texts have none. Rows that agree in
-    doc_id and text are one document.
+    alone and not returned. Found are whole texts of any length, lines of five words
+    or more, and passages inside lines: those of 51 words or more always, those under
+    36 words never. Texts without words have none. Rows that agree in doc_id and text
+    are one document.
     """
     spans = repeated_paragraphs(docs, threshold)
     cut = ~F.col("doc_id").eqNullSafe(F.col("keeper"))

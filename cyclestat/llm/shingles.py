@@ -85,6 +85,18 @@ def word_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield words[start:end], shingles[start : max(end - SHINGLE_WORDS + 1, start)]
 
 
+def line_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(shingle hashes, borders) of every text, in order. The borders are the numbers
+    of words before each line, and last that of all words."""
+    for _, data, offsets in _chunks(texts):
+        starts, ends = word_places(data, offsets)
+        shingles, firsts = shingle_hashes(word_hashes(data, starts, ends)), np.searchsorted(starts, offsets)
+        breaks = np.unique(np.searchsorted(starts, np.flatnonzero(data == ord("\n"))))
+        for start, end in zip(firsts, firsts[1:]):
+            inside = breaks[np.searchsorted(breaks, start, "right") : np.searchsorted(breaks, end)]
+            yield shingles[start : max(end - SHINGLE_WORDS + 1, start)], np.concatenate([[start], inside, [end]]) - start
+
+
 def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts, and the number of each word's text."""
     hashes, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]

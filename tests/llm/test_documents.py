@@ -108,6 +108,22 @@ def test_repeated_passages_are_cut_wherever_they_stand(documents):
         assert got[i].text.startswith(prose(i, 40)) and got[i].text.endswith(prose(i + 50, 30))
 
 
+def test_short_and_edited_paragraphs_are_cut(documents):
+    line, edited = prose(1, 12), prose(2, 120).split()
+    short, few = prose(3, 20), "Two words."
+    changed = " ".join("other" if i in (30, 70) else w for i, w in enumerate(edited))
+    rows = [
+        (1, f"{prose(11, 20)}.\n{line}.\n{prose(12, 20)}.", "en", "a"), (2, f"{prose(13, 20)}.\n{line}!\n{prose(14, 20)}.", "en", "a"),
+        (3, f"{prose(15, 20)}\n{' '.join(edited)}", "en", "a"), (4, f"{changed}.\n{prose(16, 20)}", "en", "a"),
+        (5, short, "en", "a"), (6, short, "en", "b"), (7, few, "en", "a"), (8, few, "en", "b"), (9, prose(17, 30), "en", "a"),
+    ] + ODD
+    got = {r.doc_id: r.text for r in passage_dedup.without_repeated_passages(documents(rows)).collect()}
+    assert got == {
+        **{i: t for i, t, *_ in rows if i in (1, 3, 5, 7)},
+        2: f"{prose(13, 20)}.\n\n{prose(14, 20)}.", 4: f"\n{prose(16, 20)}", 6: "", 8: "",
+    }
+
+
 def test_all_wordings_of_a_band_are_compared(spark, monkeypatch):
     near = lambda start, *own: [*range(start, start + 30), *own]
     rows = [(1, [7], near(0, 1000)), (2, [7], near(100, 1001)), (3, [7], near(100, 1002)), (4, [7, 8], near(200, 1003)), (5, [7, 8], near(200, 1004)), (6, [9], near(0, 1000))]
