@@ -13,7 +13,7 @@ from cyclestat.llm.decontaminate import contaminated_documents
 from cyclestat.llm.language_id import UNKNOWN, identify, learn_prototypes
 from cyclestat.llm.line_dedup import remove_shared_lines
 from cyclestat.llm.mixing import mix
-from cyclestat.llm.ngram_join import similarity_join
+from cyclestat.llm.ngram_join import similarity_classes
 from cyclestat.llm.storage import read_table, stored
 
 #: A text whose different words have at least this many characters and whose best
@@ -48,9 +48,13 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id."""
-    dropped = similarity_join(docs).where(~F.col("kept")).select("text_key").distinct().hint("shuffle_hash")
-    return docs.join(dropped, _key() == F.col("text_key"), "left_anti")
+    """One row of each group of near-duplicates, of the document with the smallest
+    doc_id. A null doc_id comes last. Documents that share the smallest doc_id, and
+    repeated rows of one document, are one row afterwards."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc")
+    kept = similarity_classes(docs).groupBy("component").agg(F.min(order)["doc"].alias("text_key")).select("text_key")
+    rows = docs.withColumn("text_key", _key()).join(kept.hint("shuffle_hash"), "text_key")
+    return rows.groupBy("text_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -173,19 +173,12 @@ def _columns(batches: list[pa.RecordBatch]) -> dict:
     return out
 
 
-def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
-    """One row per input row: doc_id, text_key, class_id, n_links, n_copies, kept.
-
-    Two texts are linked if the Jaccard similarity of their sets of five-word
-    shingles is at least ``threshold``; letter case and punctuation don't count, and
-    a shorter text is a single shingle. ``n_links`` counts the other documents a
-    document is linked to, ``n_copies`` those with the same shingles. Documents
-    that links connect share ``class_id``, the smallest doc_id among them, and that
-    document is ``kept``. A text without words, or null, has no links and is kept.
+def similarity_classes(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
+    """One row per input row: doc_id, doc (a hash of doc_id and text), copies, links
+    and component, which is the same for all documents that links connect.
 
-    ``text_key`` is a hash of doc_id and text. Rows that agree in both are one
-    document and get equal rows. Rows with a null doc_id are a class each unless
-    links give them an id; they are kept in the first case only.
+    ``similarity_join`` says what a link is. Every text without words is a component
+    of its own.
     """
     fewest = fewest_matches(threshold, tolerance)
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.lower("text").alias("text"))
@@ -251,11 +244,27 @@ def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
     found = classes.join(links, "doc", "left").join(groups.withColumnRenamed("id", "doc"), "doc", "left").select(
         "set", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "doc").alias("component")
     )
-    placed = stored(
+    return stored(
         keyed.select("doc_id", "doc").join(members.select("doc", "set").distinct(), "doc", "left").join(found, "set", "left")
         .select("doc_id", "doc", "copies", "links", F.coalesce("component", "doc").alias("component")),
         "placed",
     )
+
+def similarity_join(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
+    """One row per input row: doc_id, text_key, class_id, n_links, n_copies, kept.
+
+    Two texts are linked if the Jaccard similarity of their sets of five-word
+    shingles is at least ``threshold``; letter case and punctuation don't count, and
+    a shorter text is a single shingle. ``n_links`` counts the other documents a
+    document is linked to, ``n_copies`` those with the same shingles. Documents
+    that links connect share ``class_id``, the smallest doc_id among them, and that
+    document is ``kept``. A text without words, or null, has no links and is kept.
+
+    ``text_key`` is a hash of doc_id and text. Rows that agree in both are one
+    document and get equal rows. Rows with a null doc_id are a class each unless
+    links give them an id; they are kept in the first case only.
+    """
+    placed = similarity_classes(docs, threshold, tolerance)
     firsts = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return placed.join(firsts, "component").select(
         "doc_id", F.col("doc").alias("text_key"), "class_id",

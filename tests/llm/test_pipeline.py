@@ -18,3 +18,12 @@ def test_texts_in_an_unseen_language_go(spark, documents):
     got = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, documents(rows + unseen), "").collect()}
     assert set(got) == {i for i, *_ in rows}
     assert all(got[i] == lang for i, lang in enumerate(list(known) * 20))
+
+
+def test_one_row_of_each_group_stays(spark, documents):
+    text, other = letters_text("aeiklmn", 1), letters_text("aeiklmn", 2)
+    rows = [(1, text, "xx", "a"), (1, text, "xx", "a"), (1, f"{text} end", "xx", "b"), (2, text, "xx", "c"), (3, other, "xx", "a"), (3, other, "xx", "b")]
+    rows += [(None, letters_text("aeiklmn", 3), "xx", "a")] * 2 + [(None, f"{other} end", "xx", "a"), (4, letters_text("aeiklmn", 4), "xx", "a")]
+    got = corpus_pipeline.one_of_each_group(spark, documents(rows), "").collect()
+    assert sorted((r.doc_id or 0) for r in got) == [0, 1, 3, 4]
+    assert {r.doc_id: r.source for r in got}[3] == "a"
