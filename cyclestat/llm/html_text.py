@@ -9,6 +9,7 @@ its words and what stands around it.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from zlib import crc32
@@ -28,8 +29,10 @@ TRAINING_PAGES = 600
 BLOCKS_AT_ONCE = 20_000
 PATH_FEATURES, WORD_FEATURES = 48, 24
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script style noscript template svg math head title select textarea button iframe object canvas audio video"
+#: Elements whose content is never text of the page. Those of the first kind hold no
+#: markup and run to the end of the page if nothing ends them.
+RAW = "script style textarea"
+HIDDEN = set("noscript template svg math title select button iframe object canvas audio video".split())
 #: Elements that don't end a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
@@ -44,17 +47,32 @@ OTHER_MARKS = set(
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN.split())})\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(RAW.split())})(?=[\s/>])(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"|<(/?)([a-z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[a-z!?/][^<>]*+>",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def hidden_ends(tokens: list[re.Match]) -> dict[int, int]:
+    """The number of the end tag for that of the start tag of every hidden element.
+    Elements that nothing ends, or that end themselves, have none."""
+    waiting, ends = defaultdict(list), {}
+    for i, token in enumerate(tokens):
+        if token[3] and (tag := token[3].lower()) in HIDDEN:
+            if not token[2]:
+                if not token[4].endswith("/"):
+                    waiting[tag].append(i)
+            elif waiting[tag]:
+                ends[waiting[tag].pop()] = i
+    return ends
+
+
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
     """(path, text, share of letters in links) of every block with text, in page order.
 
-    The path has the open elements with the words of their class, id and role.
+    The path has the open elements with the words of their class, id and role. The
+    head needs no end: all that it may hold is hidden by itself.
     """
     path: list[tuple[str, tuple[str, ...]]] = []
     parts, linked, in_link, at = [], 0, 0, 0
@@ -63,10 +81,17 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
         if text := " ".join(unescape("".join(parts)).split()):
             yield tuple(x for tag, names in path for x in (tag, *names)), text, min(linked / len(text), 1.0)
 
-    for token in TOKEN.finditer(html):
+    tokens = list(TOKEN.finditer(html))
+    ends = hidden_ends(tokens)
+    for i, token in enumerate(tokens):
+        if token.start() < at:  # inside a hidden element
+            continue
         parts.append(html[at : token.start()])
         linked += in_link * (token.start() - at)
         at, tag = token.end(), (token[3] or "").lower()
+        if tag in HIDDEN or tag == "head":
+            at = tokens[ends.get(i, i)].end()
+            continue
         if tag == "a":
             in_link = int(not token[2])
         if tag in INLINE:

@@ -55,6 +55,16 @@ def test_blocks_follow_broken_markup():
     assert list(html_text.blocks("<p" * 50_000 + '"')) is not None
 
 
+def test_only_elements_that_end_hide_text():
+    texts = lambda html: [text for _, text, _ in html_text.blocks(html)]
+    assert texts("<html><head><title>T</title><meta name=a><body><p>one</p>") == ["one"]
+    assert texts("<head><title>T</title><style>x</style><p>one</p><p>two</p>") == ["one", "two"]
+    assert texts("<video-player></video-player><p>one</p><iframe/><p>two</p><svg><p>three</p>") == ["one", "two", "three"]
+    assert texts("<p>one</p><video>no<p>two</p><video>no <b>no</b></video><object><object>no</object>no</object><p>three") == ["one", "no", "two", "three"]
+    assert texts("<p>one</p><script>var a = '<p>no</p>'") == ["one"]
+    assert texts("<svg>" * 50_000 + "one") == ["one"]
+
+
 def test_main_text_without_its_surroundings(spark):
     def page(i, body="article"):
         text = f"<h1>Title {i}</h1><p>First sentence number {i}, rather long.</p><p>Second   one &lt;{i}&gt;.</p>"
