@@ -24,8 +24,8 @@ DIMENSIONS = 512
 #: 0 stands for everything between words, 1 to 26 for a to z, the rest for all
 #: other letters, several to a symbol.
 SYMBOLS = 40
-#: Prototypes are learned from about this many labelled documents, drawn by a hash
-#: of the text; fewer are all used.
+#: Each prototype is learned from about this many labelled documents in its language,
+#: drawn by a hash of the text; fewer are all used.
 TRAINING_DOCS = 50_000
 UNKNOWN = "und"
 #: Profiles are scaled to whole numbers of this length before they are summed, so
@@ -86,14 +86,13 @@ def _has_letter(text: Column) -> Column:
 
 
 def learn_prototypes(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> dict[str, np.ndarray]:
-    """Unit-length prototype of every language in (text, lang); rows without a
-    language or a letter are left out."""
-    labelled = labelled.where(F.col("lang").isNotNull())
-    share = training_docs / max(labelled.count(), 1)
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    """Unit-length prototype of every language in (text, lang), however few documents
+    it has; rows without a language or a letter are left out."""
+    labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+    shares = labelled.groupBy("lang").agg((F.lit(float(training_docs)) / F.count("*")).alias("share"))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * float(1 << 40)
     sums = (
-        labelled.where(_has_letter(F.col("text"))).select("lang", F.lower("text").alias("text"))
+        labelled.join(F.broadcast(shares), "lang").where(drawn).select("lang", F.lower("text").alias("text"))
         .mapInArrow(_summed_profiles, "lang string, sums array<long>")
         .select("lang", F.posexplode("sums").alias("at", "value")).groupBy("lang", "at").agg(F.sum("value").alias("value"))
     )

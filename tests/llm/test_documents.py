@@ -219,6 +219,11 @@ def test_languages_of_held_out_texts(documents):
     assert {r.lang_pred for r in language_id.identify(documents(test), {}).collect()} == {"und"}
 
 
+def test_small_languages_are_learned_beside_large_ones(documents):
+    rows = [(i, prose(i, 5), "large", "a") for i in range(600)] + [(1000 + i, prose(1000 + i, 5), f"small{i}", "a") for i in range(20)]
+    assert set(language_id.learn_prototypes(documents(rows), training_docs=30)) == {"large", *(f"small{i}" for i in range(20))}
+
+
 def test_empty_tables(spark, documents):
     none, benchmark = documents([]), spark.createDataFrame([], "item_id long, text string")
     assert exact_dedup.exact_duplicates(none).count() == 0
