@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from cyclestat.llm.storage import read_table, stored
 
 #: Texts are aligned together until they add up to this many bytes.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 #: Token ends, of both sides together, that one piece of the merge holds.
 PIECE_ENDS = 1 << 18
 
