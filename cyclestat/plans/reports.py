@@ -18,6 +18,7 @@ from cyclestat.operators import (
     bikes,
     cleaning,
     cleaning_sql,
+    clusters,
     graph,
     learning,
     operations,
@@ -25,9 +26,10 @@ from cyclestat.operators import (
     ridership,
     segments,
     sketches,
+    station_identity,
     stations,
 )
-from cyclestat.plans import imports
+from cyclestat.plans import dashboard, imports, published
 from cyclestat.session import checkpoint_dir
 from cyclestat.sources import files as delivered
 from cyclestat.sources import tables
@@ -262,6 +264,40 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def recover_station_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all cleaned trips to ``out_dir``, with lost station ids found again by name
+    and position; return what each lost name and position was taken for."""
+    trips = cleaned(spark, data_dir)
+    recovered = station_identity.recovered_station_ids(trips).checkpoint()
+    station_identity.with_recovered_ids(trips, recovered).write.mode("overwrite").parquet(out_dir or fresh_output_dir(spark, "recovered"))
+    return recovered
+
+
+def build_station_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the station dimension to ``out_dir``, replacing an earlier one; return it as written."""
+    out_dir = out_dir or fresh_output_dir(spark, "station-dimension")
+    dimension = station_identity.station_dimension(cleaned(spark, data_dir))
+    dimension.write.mode("overwrite").parquet(out_dir)
+    return spark.read.schema(dimension.schema).parquet(out_dir)
+
+
+def publish_trips_by_month(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Add the trips of new files to the published trip table; return its months."""
+    table_dir = table_dir or fresh_output_dir(spark, "published")
+    published.publish_trips(tables.trip_records(spark, data_dir), tables.trip_files(spark, data_dir), table_dir)
+    return published.published_months(spark, table_dir)
+
+
+def export_dashboard_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the seven dashboard tables as sorted CSV files."""
+    return dashboard.export_dashboard_tables(cleaned(spark, data_dir), out_dir or fresh_output_dir(spark, "export"))
+
+
+def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations grouped by the shape of their day."""
+    return clusters.station_usage_clusters(cleaned(spark, data_dir))
+
+
 def approx_distinct_bikes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_bikes_daily(cleaned(spark, data_dir))
 

@@ -10,8 +10,8 @@ import os
 
 import pytest
 
-from cyclestat.operators import bikes, cleaning_sql, graph, operations, profiling, ridership, segments, stations
-from cyclestat.plans import reports
+from cyclestat.operators import bikes, cleaning_sql, graph, operations, profiling, ridership, segments, station_identity, stations
+from cyclestat.plans import published, reports
 from cyclestat.sources import files as delivered
 from cyclestat.streaming import trips as streams
 
@@ -20,6 +20,9 @@ from oracle import assert_same_rows
 over = cleaning_sql.over_clean_trips
 
 CASES = {
+    "recover_station_ids": (reports.recover_station_ids, over(station_identity.RECOVERED_STATION_IDS_SQL)),
+    "build_station_dimension": (reports.build_station_dimension, over(station_identity.STATION_DIMENSION_SQL)),
+    "publish_trips_by_month": (reports.publish_trips_by_month, over(published.PUBLISHED_MONTHS_SQL)),
     "clean_trips": (reports.clean_trips, cleaning_sql.CLEAN_TRIPS_SQL),
     "trips_daily": (reports.trips_daily, over(ridership.TRIPS_DAILY_SQL)),
     "trips_hourly": (reports.trips_hourly, over(ridership.TRIPS_HOURLY_SQL)),
