@@ -8,7 +8,7 @@ Exactly-once without transactions: the trip table is partitioned by
 (source_year, source_file) and written with dynamic partition overwrite, so
 re-running a file (after a crash between the table write and the ledger
 append) replaces that file's partition instead of adding to it. The ledger is
-append-only and read back de-duplicated by file path. Damaged archives are
+append-only and read back de-duplicated by file path. Damaged and cut-short files are
 never ledgered, so they are retried on the next run.
 """
 

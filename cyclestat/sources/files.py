@@ -7,10 +7,16 @@ Columns bind by position, whatever the file's header says.
   tasks and drops each file's header line. Each line is kept whole so that
   lines with more than fifteen fields can be told apart (the CSV parser would
   silently drop the extra fields); fields are then parsed with ``from_csv``.
-* Archives cannot be split or decoded by Spark, so they are loaded with the
-  ``binaryFile`` source and decoded on executors with ``mapInPandas``, one
-  archive per row and bounded output batches. A damaged archive yields one
-  reject row and no trip lines.
+* Archives cannot be split or decoded by Spark, so executors open them in the
+  store and inflate them piece by piece, one archive per task and bounded output
+  batches, whatever their size. A damaged archive yields one reject row and no
+  trip lines.
+* A plain file that broke off within a line is told by its end: the last line
+  has too few fields. It yields one reject row, and its whole lines load. One that
+  broke off between two lines, or within the last field, looks whole.
+
+Stores that only Spark can open have no check of file ends, and archives there are
+loaded whole with the ``binaryFile`` source, which takes up to 2 GiB.
 
 Both branches produce the same columns and meet with ``unionByName``; missing
 value tokens are normalised once, after they meet.
@@ -20,6 +26,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 import zipfile
 import zlib
@@ -168,7 +175,8 @@ def read_plain_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(list(paths))
         .select(
-            relative_path(F.col("_metadata.file_path")).alias("source_path"),
+            # The metadata writes special characters in a path as %xx, but not in a name.
+            F.concat_ws("/", F.slice(F.split("_metadata.file_path", "/"), -3, 2), "_metadata.file_name").alias("source_path"),
             F.col("line"),
             F.lit(None).cast("string").alias("file_error"),
         )
@@ -185,61 +193,125 @@ def _is_data_member(name: str) -> bool:
     )
 
 
-def _archive_lines(batches):
-    """Inflate each archive and yield its CSV members' lines (header dropped) as Arrow batches.
+def _open_stored(location: str):
+    """A delivered file opened where it lies, for reading any part of it."""
+    from pyarrow import fs
 
-    A damaged or encrypted archive yields one row with
-    ``file_error`` set and no lines.
-    """
+    store, authority, path = re.fullmatch(r"(?:([\w+.-]+):(?://([^/]*))?)?(/.*)", location).groups()
+    if store in (None, "file"):
+        return fs.LocalFileSystem().open_input_file(path)
+    system, top = fs.FileSystem.from_uri(f"{store}://{authority or ''}/")
+    return system.open_input_file(top.rstrip("/") + path)
+
+
+def _can_open(location: str) -> bool:
+    """Whether executors can open files of this store by themselves."""
+    try:
+        _open_stored(location).close()
+    except (ValueError, NotImplementedError, AttributeError, ImportError, OSError):
+        return False
+    return True
+
+
+def _line_batch(paths, lines, errors):
     import pyarrow as pa
 
-    def batch(paths, lines, errors):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(lines, pa.string()), pa.array(errors, pa.string())],
-            ["source_path", "line", "file_error"],
-        )
+    return pa.RecordBatch.from_arrays(
+        [pa.array(paths, pa.string()), pa.array(lines, pa.string()), pa.array(errors, pa.string())],
+        ["source_path", "line", "file_error"],
+    )
+
+
+def _check_members(archive: zipfile.ZipFile, members: list[str]) -> None:
+    """Inflate the members once without keeping them; a wrong checksum is an error."""
+    for member in members:
+        with archive.open(member) as raw:
+            while raw.read(1 << 20):
+                pass
 
+
+def _archive_lines(batches):
+    """Inflate each archive and yield its CSV members' lines (header dropped) as Arrow batches.
+
+    Archives come as their location, or as their content. A damaged or encrypted one
+    yields one row with ``file_error`` set and no lines.
+    """
     for record_batch in batches:
-        for path, content in zip(record_batch.column(0).to_pylist(), record_batch.column(1).to_pylist()):
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-                if archive.testzip() is not None:
-                    raise zipfile.BadZipFile("checksum mismatch")
-                members = [m for m in archive.namelist() if _is_data_member(m)]
-            except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, OSError, RuntimeError) as exc:
-                yield batch([path], [None], [f"unreadable_file: {exc}"])
-                continue
-            for member in members:
-                with archive.open(member) as raw:
-                    text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline=None)
-                    next(text, None)
-                    out: list[str] = []
-                    for line in text:
-                        line = line.rstrip("\n")
-                        if line:
-                            out.append(line)
-                        if len(out) >= _BATCH_ROWS:
-                            yield batch([path] * len(out), out, [None] * len(out))
-                            out = []
-                    if out:
-                        yield batch([path] * len(out), out, [None] * len(out))
+        for path, source in zip(record_batch.column(0).to_pylist(), record_batch.column(1).to_pylist()):
+            with _open_stored(source) if isinstance(source, str) else io.BytesIO(source) as stored:
+                try:
+                    archive = zipfile.ZipFile(stored)
+                    members = [m for m in archive.namelist() if _is_data_member(m)]
+                    _check_members(archive, members)
+                except (zipfile.BadZipFile, zlib.error, EOFError, ValueError, OSError, RuntimeError) as exc:
+                    yield _line_batch([path], [None], [f"unreadable_file: {exc}"])
+                    continue
+                for member in members:
+                    with archive.open(member) as raw:
+                        text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline=None)
+                        next(text, None)
+                        out: list[str] = []
+                        for line in text:
+                            line = line.rstrip("\n")
+                            if line:
+                                out.append(line)
+                            if len(out) >= _BATCH_ROWS:
+                                yield _line_batch([path] * len(out), out, [None] * len(out))
+                                out = []
+                        if out:
+                            yield _line_batch([path] * len(out), out, [None] * len(out))
+
+
+def _one_per_task(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """(source_path, location) of files, dealt out to as many tasks, up to 10,000."""
+    listed = spark.createDataFrame([(p,) for p in paths], "location string").repartition(min(len(paths), 10_000))
+    return listed.select(relative_path(F.col("location")).alias("source_path"), "location")
 
 
 def read_zipped_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Lines of the CSV members of zip archives, plus one reject row per damaged archive.
 
-    Archives cannot be split, so each is inflated whole by one Python task
-    (``mapInArrow``); only raw lines cross back to the JVM, where
-    :func:`parse_lines` binds fields exactly as for plain files. Members that
-    are not CSV data (such as ``__MACOSX/._*`` entries) are ignored.
+    Archives cannot be split, so each is inflated by one Python task (``mapInArrow``),
+    once to check it and once for its lines, and never held whole; only raw lines cross
+    back to the JVM, where :func:`parse_lines` binds fields exactly as for plain files.
+    Members that are not CSV data (such as ``__MACOSX/._*`` entries) are ignored.
     """
     if not paths:
         return spark.createDataFrame([], LINE_SCHEMA)
-    archives = spark.read.format("binaryFile").load(list(paths)).select(
-        relative_path(F.col("path")).alias("source_path"), "content"
-    )
-    lines = archives.mapInArrow(_archive_lines, "source_path string, line string, file_error string")
-    return parse_lines(lines)
+    if _can_open(paths[0]):
+        archives = _one_per_task(spark, paths)
+    else:
+        archives = spark.read.format("binaryFile").load(list(paths)).select(relative_path(F.col("path")).alias("source_path"), "content")
+    return parse_lines(archives.mapInArrow(_archive_lines, "source_path string, line string, file_error string"))
+
+
+def _last_line(stored, reach: int = 1 << 16) -> bytes:
+    """The last line that is not empty, read backwards from the end of the file."""
+    size = stored.size()
+    while True:
+        stored.seek(max(size - reach, 0))
+        end = stored.read(reach).rstrip(b"\r\n")
+        if b"\n" in end or reach >= size:
+            return end.rsplit(b"\n", 1)[-1]
+        reach *= 4
+
+
+def _unfinished_files(batches):
+    for record_batch in batches:
+        for path, location in zip(record_batch.column(0).to_pylist(), record_batch.column(1).to_pylist()):
+            with _open_stored(location) as stored:
+                line = _last_line(stored).decode("utf-8", "replace")
+            fields = len(next(csv.reader([line]), []))
+            if 0 < fields < FIELD_COUNT:
+                yield _line_batch([path], [None], [f"cut_short: the last line has {fields} fields"])
+
+
+def unfinished_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One reject row for every plain CSV file that ends within a line. Only the ends of
+    the files are read."""
+    if not paths or not _can_open(paths[0]):
+        return spark.createDataFrame([], LINE_SCHEMA)
+    return parse_lines(_one_per_task(spark, paths).mapInArrow(_unfinished_files, "source_path string, line string, file_error string"))
 
 
 def normalise_missing(lines: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -258,7 +330,7 @@ def read_delivered_lines(spark: SparkSession, listing: DataFrame) -> DataFrame:
     routes = listing.select("path", "kind").collect()
     plain = [r["path"] for r in routes if r["kind"] == "csv"]
     zipped = [r["path"] for r in routes if r["kind"] in ("zip", "csv.zip")]
-    return read_plain_csv(spark, plain).unionByName(read_zipped_csv(spark, zipped))
+    return read_plain_csv(spark, plain).unionByName(unfinished_csv(spark, plain)).unionByName(read_zipped_csv(spark, zipped))
 
 
 def raw_lines(decoded: DataFrame, normalise: bool = True) -> DataFrame:
@@ -289,11 +361,12 @@ def stamped_lines(decoded: DataFrame) -> DataFrame:
 
 
 def scan_rejects(decoded: DataFrame) -> DataFrame:
-    """Files that could not be read ('unreadable_file', lines null) and files with
-    over-long lines ('too_many_fields', lines = their count)."""
+    """Files that could not be read ('unreadable_file', lines null), plain files that end
+    within a line ('cut_short', lines null) and files with over-long lines
+    ('too_many_fields', lines = their count)."""
     unreadable = decoded.where(F.col("file_error").isNotNull()).select(
         F.col("source_path").alias("file_path"),
-        F.lit("unreadable_file").alias("reason"),
+        F.split("file_error", ":")[0].alias("reason"),
         F.lit(None).cast("long").alias("lines"),
     )
     too_long = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zipfile
 from collections import Counter
 
 import pytest
@@ -144,3 +145,43 @@ def test_ingest_loads_each_file_once_across_waves_and_a_crash(spark, tmp_path, m
     table = ingest.read_trip_table(spark, table_dir)
     assert table.count() == 7
     assert table.groupBy("source_file").count().where(F.col("count") > 4).count() == 0
+
+
+def test_plain_file_that_ends_within_a_line_is_reported(spark, tmp_path):
+    """The files are made up: one broke off in a line, one between lines, one lacks the last line break."""
+    whole = landing.csv_text(golden.HEADER_2014, golden.LINES_2014)
+    names = {n: landing.write(str(tmp_path), f"raw/2014/20140{i}-bikeshare {n}.csv", b"")[len(str(tmp_path)) + 1 :] for i, n in enumerate(("cut", "short", "unended", "empty"), 1)}
+    landing.write(str(tmp_path), names["cut"], whole[:-60])
+    landing.write(str(tmp_path), names["short"], whole[: whole.rstrip().rindex(b"\n") + 1])
+    landing.write(str(tmp_path), names["unended"], whole.rstrip())
+    rejects = imports.scan_rejects(spark, str(tmp_path)).collect()
+    assert [(r.file_path, r.reason, r.lines) for r in rejects] == [(names["cut"], "cut_short", None)]
+    trips = cleaning.clean_lines(imports.load_raw_files(spark, str(tmp_path)))
+    counts = {r.source_file.split()[1]: r["count"] for r in trips.groupBy("source_file").count().collect()}
+    assert counts == {"cut.csv": 4, "short.csv": 4, "unended.csv": 4}  # the last line has no end station
+
+
+def test_last_line_is_found_however_long():
+    import io
+
+    class File(io.BytesIO):
+        def size(self):
+            return len(self.getvalue())
+
+    for text, last in ((b"", b""), (b"one", b"one"), (b"a\nb" + b"x" * 500 + b"\n\n", b"b" + b"x" * 500), (b"a\r\nb\r\n", b"b")):
+        assert delivered._last_line(File(text), reach=4) == last
+
+
+def test_archive_over_two_gib(spark, tmp_path):
+    """Too large for one value; most of it is a member that holds no trips."""
+    path = landing.write(str(tmp_path), "raw/2014/201412-bikeshare-trips.zip", b"")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_STORED) as archive:
+        with archive.open("photo.bin", "w", force_zip64=True) as member:
+            for _ in range(33):
+                member.write(bytes(1 << 26))
+        archive.writestr("trips.csv", landing.csv_text(golden.HEADER_2014, golden.LINES_2014))
+    assert os.path.getsize(path) > 1 << 31
+    try:
+        assert imports.load_raw_files(spark, str(tmp_path)).count() == len(golden.LINES_2014)
+    finally:
+        os.truncate(path, 0)
