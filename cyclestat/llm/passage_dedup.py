@@ -1,14 +1,19 @@
 """Removal of passages that repeat across documents.
 
-Every line is a paragraph, and so is a short text as a whole. But repeated passages
-may also start and end inside a line. So paragraphs are cut by content as well. In
-every stretch of text the five-word shingle with the smallest hash is an anchor,
-and a paragraph is the run of words behind an anchor; two copies of a passage have
-the same anchors wherever they stand. Paragraphs whose anchor, or whose MinHash
-bands if they are lines, occur in one text only are passed over. The others get
-MinHash bands; colliding paragraphs are joined, verified by exact Jaccard
-similarity and clustered by connected components. One occurrence stays, the
-others are cut out.
+Every line is a paragraph, and so is a short text as a whole. Paragraphs get MinHash
+bands; colliding ones are joined, verified by exact Jaccard similarity and clustered by
+connected components.
+
+Repeated passages may also start and end inside a line, or inside an edited one. So every
+text is also cut by content: in every stretch the five-word shingle with the smallest hash
+is an anchor, and the run of words behind an anchor is a short paragraph. Two copies of a
+passage have the same anchors wherever they stand, so equal runs find each other.
+
+One occurrence of each paragraph stays, the others are cut out.
+
+Nearly all runs and bands occur in one text only. A first reading counts them and keeps
+the repeated ones in a sieve of fixed size; a second reading writes down only what passes.
+What passes by chance has no partner and drops out later.
 """
 
 from __future__ import annotations
@@ -21,15 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclestat.llm.collocations import Sieve
 from cyclestat.llm.components import connected_components
 from cyclestat.llm.ngram_join import forest, in_blocks, shared_shingles
-from cyclestat.llm.shingles import SHINGLE_WORDS, line_runs, list_array, mixed, shingle_hashes, word_hashes, word_places
-from cyclestat.llm.storage import read_table, stored
+from cyclestat.llm.shingles import SHINGLE_WORDS, PlacedText, mixed, placed_texts
+from cyclestat.llm.storage import discard, read_table, shared_folder, stored
 
 THRESHOLD = 0.8
-#: Words in a paragraph cut by content, and shingles among which one is an anchor. Every repeated
-#: passage of 36 + 16 - 1 = 51 words holds at least one whole paragraph.
-PARAGRAPH_WORDS, STRETCH = 36, 16
+#: Words in a run behind an anchor, and shingles among which one is an anchor. Every repeated
+#: passage of 12 + 9 - 1 = 20 words holds at least one whole run.
+RUN_WORDS, STRETCH = 12, 9
 #: Share of the pairs at the threshold that the bands have to find.
 RECALL = 0.99
 #: End of a passage that is a whole text.
@@ -72,63 +78,99 @@ def run_bands(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 def natural_paragraphs(borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First words and numbers of words of the lines that hold a shingle, and of the
-    whole text if it may be too short for a paragraph cut by content."""
+    whole text if it may be too short for a run."""
     at, words = borders[:-1], np.diff(borders)
-    if len(words) > 1 and borders[-1] < PARAGRAPH_WORDS + STRETCH - 1:
+    if len(words) > 1 and borders[-1] < RUN_WORDS + STRETCH - 1:
         at, words = np.append(at, 0), np.append(words, borders[-1])
     long = words >= SHINGLE_WORDS
     return at[long], words[long]
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    length = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
-    for batch in batches:
-        places, sizes, hashes = [], [], []
-        for shingles, borders in line_runs(batch.column("text")):
-            cut = anchors(shingles)
-            cut = cut[cut + length <= len(shingles)]
-            at, words = natural_paragraphs(borders)
-            keys = run_bands(shingles, at, at + words - SHINGLE_WORDS + 1) if len(at) else np.empty((0, band_count()), np.uint64)
-            places.append(np.concatenate([cut, np.repeat(at, keys.shape[1])]).astype(np.int32))
-            sizes.append(np.concatenate([np.full(len(cut), PARAGRAPH_WORDS), np.repeat(words, keys.shape[1])]).astype(np.int32))
-            hashes.append(np.concatenate([shingles[cut], keys.ravel()]).view(np.int64))
-        if places:
-            docs = np.repeat(batch.column("doc").to_numpy(), [len(p) for p in places])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs), pa.array(np.concatenate(places)), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(hashes))],
-                names=["doc", "at", "words", "anchor"],
-            )
-
-
-def _paragraph_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, text, places) in, one row per paragraph out. A place is the number of
-    the first word and, in the lower half, that of words.
-
-    Shingles are kept as 32-bit hashes: among the 64 of a pair two coincide by
-    chance once in two million pairs. A paragraph that ends with its line takes the
-    line's last punctuation along.
+def wording_keys(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run of shingles, the same for equal wordings."""
+    total = np.append(np.uint64(0), np.cumsum(shingles * shingles))
+    return mixed(total[ends] - total[starts])
+
+
+def _paragraphs(text: PlacedText) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First words and keys of the runs; first words, numbers of words and bands of the
+    natural paragraphs."""
+    behind = RUN_WORDS - SHINGLE_WORDS + 1
+    runs = anchors(text.shingles)
+    runs = runs[runs + behind <= len(text.shingles)]
+    at, words = natural_paragraphs(text.borders)
+    bands = run_bands(text.shingles, at, at + words - SHINGLE_WORDS + 1) if len(at) else np.empty((0, band_count()), np.uint64)
+    return runs, wording_keys(text.shingles, runs, runs + behind), at, words, bands
+
+
+def _first_copies(batch: pa.RecordBatch, first: Sieve) -> pa.RecordBatch:
+    """Rows that may be the first of their text."""
+    return batch.filter(pa.array(first.passes(batch.column("row").to_numpy().view(np.uint64))))
+
+
+def repeated_keys(texts: DataFrame, first: Sieve) -> DataFrame:
+    """Keys of runs and bands that at least two different texts hold."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = _first_copies(batch, first)
+            keys = [np.concatenate([runs, bands.ravel()]) for _, runs, _, _, bands in map(_paragraphs, placed_texts(batch.column("text")))]
+            docs = np.repeat(batch.column("doc").to_numpy(), [len(k) for k in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64))], names=["doc", "key"])
+
+    found = texts.mapInArrow(rows, "doc long, key long").groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+    return found.where("low <> high").select("key")
+
+
+def occurrences(texts: DataFrame, first: Sieve, repeated: Sieve) -> DataFrame:
+    """(doc, start, end, wording, bands, shingles): all places of paragraphs whose key or
+    a band of which may be repeated, in bytes. Runs have no bands and shingles.
+
+    Shingles are kept as 32-bit hashes: among those of a pair of lines two coincide by
+    chance once in some hundred thousand pairs. Of equal wordings in one batch only the
+    first has them. A paragraph that ends with its line takes the line's last
+    punctuation along.
     """
-    for batch in batches:
-        for doc, text, places in zip(batch.column("doc"), batch.column("text"), batch.column("places")):
-            data, place = np.frombuffer(text.as_buffer(), np.uint8), np.sort(places.values.to_numpy())
-            starts, ends = word_places(data, np.array([0, len(data)]))
-            shingles = shingle_hashes(word_hashes(data, starts, ends))
-            upper = (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            line_ends = np.append(np.flatnonzero(data == ord("\n")), len(data))
-            following = np.append(starts, len(data) + 1)
-            for some in np.array_split(place, len(place) // 4096 + 1):
-                at, words = some >> 32, some & 0xFFFFFFFF
-                last = ends[at + words - 1]
-                line_end = line_ends[np.searchsorted(line_ends, last)]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = _first_copies(batch, first)
+            held, seen, all_bands, sets, none = [], set(), [], [], band_count()
+            for doc, text in zip(batch.column("doc").to_numpy(), placed_texts(batch.column("text"))):
+                runs, keys, at, words, bands = _paragraphs(text)
+                run, natural = repeated.passes(keys), repeated.passes(bands.ravel()).reshape(bands.shape).any(axis=1)
+                runs, keys, at, words, bands = runs[run], keys[run], at[natural], words[natural], bands[natural]
+                if not len(runs) + len(at):
+                    continue
                 behind = at + words - SHINGLE_WORDS + 1
-                offsets = np.append(0, np.cumsum(behind - at))
-                inside = np.arange(offsets[-1]) + np.repeat(at - offsets[:-1], behind - at)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(some), doc.as_py())), pa.array(starts[at]), pa.array(np.where(following[at + words] > line_end, line_end, last)),
-                    pa.array(mixed(over_runs(np.add, shingles * shingles, at, behind)).view(np.int64)),
-                    list_array(list(run_bands(shingles, at, behind).view(np.int64)), pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(upper[inside])),
-                ], names=["doc", "start", "end", "wording", "bands", "shingles"])
+                wording = np.concatenate([keys, wording_keys(text.shingles, at, behind)])
+                for i, (key, start, end) in enumerate(zip(wording[len(keys) :].tolist(), at, behind)):
+                    if key not in seen:
+                        seen.add(key)
+                        all_bands.append((len(held), len(keys) + i, bands[i]))
+                        sets.append((text.shingles[start:end] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                first_word, last_word = np.append(runs, at), np.append(runs + RUN_WORDS, at + words) - 1
+                end, following = text.ends[last_word], np.append(text.starts, text.line_ends[-1] + 1)[last_word + 1]
+                line_end = text.line_ends[np.searchsorted(text.line_ends, end)]
+                held.append((np.full(len(wording), doc), text.starts[first_word], np.where(following > line_end, line_end, end), wording.view(np.int64)))
+            if not held:
+                continue
+            before = np.append(0, np.cumsum([len(h[0]) for h in held]))
+            rows_with = np.array([before[text] + i for text, i, _ in all_bands], np.int64)
+            yield pa.RecordBatch.from_arrays([
+                *(pa.array(np.concatenate(c), pa.int64()) for c in zip(*held)),
+                _sparse_lists([b.view(np.int64) for _, _, b in all_bands], rows_with, before[-1], pa.int64()), _sparse_lists(sets, rows_with, before[-1], pa.int32()),
+            ], names=["doc", "start", "end", "wording", "bands", "shingles"])
+
+    return texts.mapInArrow(rows, "doc long, start long, end long, wording long, bands array<long>, shingles array<int>")
+
+
+def _sparse_lists(parts: list[np.ndarray], rows: np.ndarray, n: int, kind: pa.DataType) -> pa.ListArray:
+    """A list column with the given parts in some rows and null in the others."""
+    size, given = np.zeros(n, np.int64), np.zeros(n, bool)
+    size[rows], given[rows] = [len(p) for p in parts], True
+    offsets = pa.array(np.append(0, np.cumsum(size)).astype(np.int32), mask=np.append(~given, False))
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int32), *parts]) if parts else [], kind))
 
 
 def similar_wordings(wordings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -175,32 +217,28 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     with equal texts are looked at once. Each is reported with its whole text, and
     the first of them also with the paragraphs it shares with other texts.
     """
-    keyed = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("doc"), "text")
-    found = stored(keyed.mapInArrow(_anchor_rows, "doc long, at int, words int, anchor long"), "anchors")
-    spread = found.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-    shared = found.join(spread.where("low <> high").select("anchor"), "anchor")
-    places = stored(shared.groupBy("doc").agg(F.collect_set(F.shiftleft(F.col("at").cast("long"), 32) + F.col("words")).alias("places")), "places")
-    paragraphs = stored(
-        keyed.join(places.hint("shuffle_hash"), "doc").select("doc", "text", "places").dropDuplicates(["doc"])
-        .mapInArrow(_paragraph_rows, "doc long, start long, end long, wording long, bands array<long>, shingles array<int>"),
-        "paragraphs",
-    )
-
-    wordings = stored(paragraphs.groupBy("wording").agg(F.first("bands").alias("bands"), F.first("shingles").alias("shingles")), "wordings")
-    clusters = connected_components(similar_wordings(wordings, threshold))
-
+    spark = docs.sparkSession
+    folder = shared_folder(spark, "passages")  # of tables that are not needed afterwards
     has_word = F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7f]")
-    ids = stored(
-        docs.where(has_word).select("doc_id", F.xxhash64("text").alias("doc"), F.xxhash64("doc_id", "text").alias("row")), "text-ids"
-    )
+    ids = stored(docs.where(has_word).select("doc_id", F.xxhash64("text").alias("doc"), F.xxhash64("doc_id", "text").alias("row")), "text-ids")
     first = F.min(F.struct("doc_id", "row"))
     texts = ids.groupBy("doc").agg(first.alias("first"), F.max("doc_id").alias("last_id")).select("doc", "first.*", "last_id")
+    texts = stored(texts, "texts")
+
+    keyed = docs.where(has_word).select(F.xxhash64("text").alias("doc"), F.xxhash64("doc_id", "text").alias("row"), "text")
+    as_keys = lambda df, column: df.select(F.array(column).alias("words"))
+    first_rows = Sieve(as_keys(texts, "row"))
+    repeated = stored(repeated_keys(keyed, first_rows), "repeated", folder)
+    places = stored(occurrences(keyed, first_rows, Sieve(as_keys(repeated, "key"))), "places", folder)
+    natural = places.where("bands is not null").groupBy("wording").agg(F.first("bands").alias("bands"), F.first("shingles").alias("shingles"))
+    clusters = connected_components(similar_wordings(stored(natural, "wordings", folder), threshold))
     placed = stored(
-        paragraphs.select("doc", "start", "end", "wording")
+        places.select("doc", "start", "end", "wording")
         .join(clusters.withColumnRenamed("id", "wording"), "wording", "left")
         .join(texts, "doc").select("row", "doc_id", "start", "end", F.coalesce("component", "wording").alias("cluster")),
         "occurrences",
     )
+    discard(spark, folder)
     spread = placed.groupBy("cluster").agg(F.min("doc_id").alias("keeper"), F.min("row").alias("low"), F.max("row").alias("high"))
     inside = placed.join(spread.where("low <> high").drop("low", "high"), "cluster")
 
@@ -242,8 +280,8 @@ def without_repeated_passages(docs: DataFrame, threshold: float = THRESHOLD) ->
     A passage stays in the document with the smallest doc_id. Passages that repeat
     only inside one document, and documents without common passages, are left
     alone and not returned. Found are whole texts of any length, lines of five words
-    or more, and passages inside lines: those of 51 words or more always, those under
-    36 words never. Texts without words have none. Rows that agree in doc_id and text
+    or more, and equal passages inside lines: those of 20 words or more always, those
+    under 12 words never. Texts without words have none. Rows that agree in doc_id and text
     are one document.
     """
     spans = repeated_paragraphs(docs, threshold)

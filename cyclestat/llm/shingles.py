@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -85,16 +86,31 @@ def word_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield words[start:end], shingles[start : max(end - SHINGLE_WORDS + 1, start)]
 
 
-def line_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(shingle hashes, borders) of every text, in order. The borders are the numbers
-    of words before each line, and last that of all words."""
+class PlacedText(NamedTuple):
+    """A text's shingle hashes, the first byte of every word and the one behind it, the
+    numbers of words before each line (and last that of all words), and the ends of the
+    lines in bytes."""
+
+    shingles: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    borders: np.ndarray
+    line_ends: np.ndarray
+
+
+def placed_texts(texts: pa.Array) -> Iterator[PlacedText]:
+    """Every text, in order, with the places of its words and lines."""
     for _, data, offsets in _chunks(texts):
         starts, ends = word_places(data, offsets)
         shingles, firsts = shingle_hashes(word_hashes(data, starts, ends)), np.searchsorted(starts, offsets)
-        breaks = np.unique(np.searchsorted(starts, np.flatnonzero(data == ord("\n"))))
-        for start, end in zip(firsts, firsts[1:]):
+        lines = np.flatnonzero(data == ord("\n"))
+        breaks, of_text = np.unique(np.searchsorted(starts, lines)), np.searchsorted(lines, offsets)
+        for i, (start, end) in enumerate(zip(firsts, firsts[1:])):
             inside = breaks[np.searchsorted(breaks, start, "right") : np.searchsorted(breaks, end)]
-            yield shingles[start : max(end - SHINGLE_WORDS + 1, start)], np.concatenate([[start], inside, [end]]) - start
+            yield PlacedText(
+                shingles[start : max(end - SHINGLE_WORDS + 1, start)], starts[start:end] - offsets[i], ends[start:end] - offsets[i],
+                np.concatenate([[start], inside, [end]]) - start, np.append(lines[of_text[i] : of_text[i + 1]], offsets[i + 1]) - offsets[i],
+            )
 
 
 def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

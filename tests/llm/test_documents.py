@@ -108,6 +108,19 @@ def test_repeated_passages_are_cut_wherever_they_stand(documents):
         assert got[i].text.startswith(prose(i, 40)) and got[i].text.endswith(prose(i + 50, 30))
 
 
+def test_passages_inside_lines_are_found_from_twenty_words_on(documents):
+    """Every pair shares one passage at different places of two long lines."""
+    rows = []
+    for i in range(240):
+        passage = prose(5000 + i, 20 + i % 12)
+        rows += [(2 * i, f"{prose(9000 + i, i % 37)} {passage} {prose(10_000 + i, 30)}", "en", "a"), (2 * i + 1, f"{prose(20_000 + i, 25)} {passage} {prose(30_000 + i, i % 23)}", "en", "b")]
+    got = {r.doc_id: r for r in passage_dedup.without_repeated_passages(documents(rows + ODD[:-3])).collect()}
+    assert set(got) == set(range(480))
+    for i in range(240):
+        assert got[2 * i].bytes_removed == 0 and got[2 * i + 1].shared_with == [2 * i]
+        assert got[2 * i + 1].text.startswith(prose(20_000 + i, 25)) and got[2 * i + 1].bytes_removed >= 12 * 7
+
+
 def test_short_and_edited_paragraphs_are_cut(documents):
     line, edited = prose(1, 12), prose(2, 120).split()
     short, few = prose(3, 20), "Two words."
