@@ -175,8 +175,8 @@ def read_plain_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(list(paths))
         .select(
-            # The metadata writes special characters in a path as %xx, but not in a name.
-            F.concat_ws("/", F.slice(F.split("_metadata.file_path", "/"), -3, 2), "_metadata.file_name").alias("source_path"),
+            # The metadata writes special characters in a path as %xx.
+            relative_path(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))).alias("source_path"),
             F.col("line"),
             F.lit(None).cast("string").alias("file_error"),
         )
