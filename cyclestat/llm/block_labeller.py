@@ -97,12 +97,18 @@ def train(pages: list[np.ndarray], labels: list[np.ndarray], path_features: int)
     return w
 
 
-def main_text_chances(pages: list[np.ndarray], w: Weights, batch: int = 128) -> list[np.ndarray]:
-    """For each page the chance of each block to be main text."""
+def main_text_chances(pages: list[np.ndarray], w: Weights, batch: int = 128, blocks: int = 20_000) -> list[np.ndarray]:
+    """For each page the chance of each block to be main text.
+
+    Pages of like length are read together: ``batch`` of them at most, and no more than
+    make ``blocks`` blocks when all are padded to the longest. A longer page is read alone.
+    """
     out: list = [np.empty(0)] * len(pages)
-    by_length = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: len(pages[i]))
-    for start in range(0, len(by_length), batch):
-        some = by_length[start : start + batch]
+    by_length = sorted((i for i in range(len(pages)) if len(pages[i])), key=lambda i: -len(pages[i]))
+    start = 0
+    while start < len(by_length):
+        some = by_length[start : start + max(1, min(batch, blocks // len(pages[by_length[start]])))]
+        start += len(some)
         x, mask = _padded([pages[i] for i in some])
         states = np.concatenate([_read(x, mask, w, way)[0] for way in "fb"], axis=2)
         for i, chances in zip(some, _sigmoid(states @ w["out"] + w["out0"])):

@@ -23,22 +23,24 @@ from cyclestat.llm.block_labeller import Weights, main_text_chances, train
 from cyclestat.llm.shingles import list_array, text_words
 from cyclestat.llm.storage import read_table
 
-#: The network learns from about this many pages, drawn by a hash of the page.
-TRAINING_PAGES = 600
-#: Blocks read at once; a longer page is read on its own.
+#: The network learns from about this many different pages, drawn by a hash of the page,
+#: of up to so many blocks each.
+TRAINING_PAGES, TRAINING_BLOCKS = 600, 1000
+#: Blocks whose features are held at once, and those of one page more.
 BLOCKS_AT_ONCE = 20_000
 PATH_FEATURES, WORD_FEATURES = 48, 24
 
 #: Elements whose content is never text of the page. Those of the first kind hold no
 #: markup and run to the end of the page if nothing ends them.
 RAW = "script style textarea"
-HIDDEN = set("noscript template svg math title select button iframe object canvas audio video".split())
-#: Elements that don't end a block.
-INLINE = set(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr input".split()
+HIDDEN = set("noscript template svg title select button iframe object canvas audio video".split())
+#: Elements that start and end a block. All others, formulas and unknown ones too, stand
+#: within a line.
+BLOCK = set(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td "
+    "tfoot th thead tr ul".split()
 )
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, and words in class, id and role, that mark main text or anything else.
 TEXT_MARKS = set("article main articlebody content post entry story".split())
 OTHER_MARKS = set(
@@ -68,11 +70,22 @@ def hidden_ends(tokens: list[re.Match]) -> dict[int, int]:
     return ends
 
 
+def element_names(tag: str, attributes: str) -> tuple[str, ...]:
+    """The names in class, id and role, and ``-part`` for each part of a compound one.
+
+    A part alone marks nothing: ``with-sidebar`` is not a sidebar. Names of the whole page
+    describe its layout, so they count as parts too.
+    """
+    names = " ".join(x for found in NAMES.findall(attributes) for x in found).lower().split()
+    parts = [f"-{part}" for name in names for part in re.findall(r"[a-z]+", name) if part != name or tag in ("html", "body")]
+    return (*(() if tag in ("html", "body") else names), *parts)
+
+
 def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
     """(path, text, share of letters in links) of every block with text, in page order.
 
-    The path has the open elements with the words of their class, id and role. The
-    head needs no end: all that it may hold is hidden by itself.
+    The path has the open blocks with their :func:`element_names`. The head needs no
+    end: all that it may hold is hidden by itself.
     """
     path: list[tuple[str, tuple[str, ...]]] = []
     parts, linked, in_link, at = [], 0, 0, 0
@@ -94,19 +107,18 @@ def blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
             continue
         if tag == "a":
             in_link = int(not token[2])
-        if tag in INLINE:
-            parts.append(" " if tag == "br" else "")
-        elif tag:
+        if tag == "br":
+            parts.append(" ")
+        elif tag in BLOCK:
             yield from block()
             parts, linked = [], 0
             if token[2]:
                 opened = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag), len(path))
                 del path[opened:]
-            elif tag not in VOID:
+            elif tag != "hr":
                 while path and path[-1][0] == "p" or path and path[-1][0] == tag == "li":
                     path.pop()
-                names = " ".join(x for found in NAMES.findall(token[4]) for x in found).lower()
-                path.append((tag, tuple(re.findall(r"[a-z]+", names))))
+                path.append((tag, element_names(tag, token[4])))
     parts.append(html[at:])
     yield from block()
 
@@ -144,7 +156,7 @@ def features(page: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages = [list(blocks(html)) for html in batch.column("html").to_pylist()]
-        pages = [p for p in pages if p]
+        pages = [p for p in pages if 0 < len(p) <= TRAINING_BLOCKS]
         yield pa.RecordBatch.from_arrays([
             list_array([features(p).ravel() for p in pages], pa.float32()),
             list_array([np.array([marked_label(b[0]) for b in p], np.float32) for p in pages], pa.float32()),
@@ -157,7 +169,7 @@ def learn_blocks(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> Weig
     share = training_pages / max(pages.count(), 1)
     if share < 1:
         pages = pages.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = sorted(pages.select("html").mapInArrow(_training_rows, "features array<float>, labels array<float>").collect())
+    rows = sorted(pages.select("html").distinct().mapInArrow(_training_rows, "features array<float>, labels array<float>").collect())
     labels = [np.array(r.labels, np.float32) for r in rows]
     if not any((y >= 0).any() for y in labels):
         return None
@@ -171,7 +183,8 @@ def extract_text(pages: DataFrame, weights: Weights | None) -> DataFrame:
     Character references are decoded and white space inside a block becomes one
     space. Scripts, styles, comments in the markup and form controls are never text.
     A null or empty page, and a page without main text, gets the empty text. Without
-    weights (no page to learn from) blocks go by their markup alone. Every row stays.
+    weights (no page to learn from) blocks go by their markup alone. Every row stays,
+    repeated ones too.
     """
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

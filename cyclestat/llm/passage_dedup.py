@@ -23,7 +23,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestat.llm.collocations import Sieve
@@ -38,8 +38,8 @@ THRESHOLD = 0.8
 RUN_WORDS, STRETCH = 12, 9
 #: Share of the pairs at the threshold that the bands have to find.
 RECALL = 0.99
-#: End of a passage that is a whole text.
-WHOLE = 1 << 40
+#: End of a passage that is a whole text. Texts are shorter than 2 GiB.
+WHOLE = (1 << 31) - 1
 
 
 def band_count(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
@@ -250,22 +250,31 @@ def repeated_paragraphs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     return inside.unionByName(copies)
 
 
+def _packed(start: str, end: str, cut: Column) -> Column:
+    """Bytes from ``start`` to ``end`` and whether they go, as one number."""
+    return F.shiftleft(start, 32).bitwiseOR(F.shiftleft(end, 1)).bitwiseOR(cut.cast("long"))
+
+
+def _joined(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in order of their starts, with those that touch made one."""
+    reach = np.maximum.accumulate(ends)
+    apart = np.flatnonzero(starts[1:] > reach[:-1])
+    return starts[np.append(0, apart + 1)], reach[np.append(apart, len(reach) - 1)]
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, passages, removed = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
-            data, kept, at, merged = text.as_buffer().to_pybytes(), [], 0, []
-            for span in sorted(spans, key=lambda s: (s["start"], s["end"])):
-                if merged and span["start"] <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], span["end"])
-                else:
-                    merged.append([span["start"], span["end"]])
-            for span in sorted((s["start"], s["end"]) for s in spans if s["cut"]):
-                kept.append(data[at : max(span[0], at)])
-                at = max(at, span[1])
-            texts.append(b"".join([*kept, data[at:]]).decode())
-            passages.append(len(merged))
-            removed.append(len(data) - sum(map(len, kept)) - len(data[at:]))
+        for text, spans in zip(batch.column("text"), batch.column("spans")):
+            data, spans = text.as_buffer().to_pybytes(), np.sort(spans.values.to_numpy())
+            starts, ends, cut = spans >> 32, spans >> 1 & WHOLE, spans & 1 == 1
+            passages.append(len(_joined(starts, ends)[0]))
+            kept = data
+            if cut.any():
+                starts, ends = _joined(starts[cut], ends[cut])
+                kept = b"".join(data[i:j] for i, j in zip([0, *ends.tolist()], [*starts.tolist(), len(data)]))
+            texts.append(kept.decode())
+            removed.append(len(data) - len(kept))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(passages, pa.int64()), pa.array(removed, pa.int64()), batch.column("shared_with")],
             names=["doc_id", "text", "n_passages", "bytes_removed", "shared_with"],
@@ -287,7 +296,7 @@ def without_repeated_passages(docs: DataFrame, threshold: float = THRESHOLD) ->
     spans = repeated_paragraphs(docs, threshold)
     cut = ~F.col("doc_id").eqNullSafe(F.col("keeper"))
     by_doc = spans.groupBy("row").agg(
-        F.collect_list(F.struct("start", "end", cut.alias("cut"))).alias("spans"),
+        F.collect_list(_packed("start", "end", cut)).alias("spans"),
         F.array_sort(F.collect_set(F.when(cut, F.col("keeper")))).alias("shared_with"),
     )
     texts = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")

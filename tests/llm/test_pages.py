@@ -81,3 +81,28 @@ def test_main_text_without_its_surroundings(spark):
         assert got[i].n_chars == len(got[i].text)
     assert {got[i].text for i in (100, 101, 102)} == {""}
     assert html_text.learn_blocks(table.where("page_id = 101")) is None and html_text.extract_text(table.limit(0), None).count() == 0
+
+
+def test_layout_names_do_not_hide_pages(spark):
+    """Half of the pages name their layout on the body, the others mark nothing at all."""
+
+    def page(i):
+        body, article = ("<body class='single-post right-sidebar'>", "<article class='with-sidebar'>") if i % 2 else ("<body>", "<div>")
+        menu = "<ul><li><a href=x>Home</a><li><a href=y>News</a><li><a href=z>About us</a></ul>"
+        menu = f"<nav>{menu}</nav>" if i % 2 else f"<div>{menu}</div>"
+        text = f"<p>The value <math><mi>x</mi></math> is {i}, as <my-term>some terms</my-term> of this sentence say.</p><p>Here is another sentence, number {i}, to read.</p>"
+        return f"<html>{body}{menu}{article}{text}</{article[1:4] if i % 2 == 0 else 'article'}><footer><a href=q>Imprint</a></footer></body></html>"
+
+    table = pages(spark, [(i, "u", page(i)) for i in range(80)])
+    got = {r.page_id: r.text for r in html_text.extract_text(table, html_text.learn_blocks(table)).collect()}
+    assert got == {i: f"The value x is {i}, as some terms of this sentence say.\n\nHere is another sentence, number {i}, to read." for i in range(80)}
+    assert html_text.element_names("div", ' class="with-sidebar main" id=top') == ("with-sidebar", "main", "top", "-with", "-sidebar")
+
+
+def test_very_long_page_among_short_ones(spark):
+    short = "<nav><a href=x>Home</a></nav><article><p>A sentence that is long enough to read.</p></article>"
+    long = "<nav><a href=x>Home</a></nav><article>" + "<p>A sentence that is long enough to read.</p>" * 100_000 + "</article>"
+    table = pages(spark, [(i, "u", short if i else long) for i in range(130)] + [(7, "u", short)]).coalesce(1)
+    got = html_text.extract_text(table, html_text.learn_blocks(table)).collect()
+    assert len(got) == 131 and {r.n_chars for r in got if r.page_id} == {39}
+    assert next(r.text for r in got if r.page_id == 0).count("\n\n") == 99_999
