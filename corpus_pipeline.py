@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclestat.llm.decontaminate import contaminated_documents
+from cyclestat.llm.decontaminate import WORD, contaminated_documents
 from cyclestat.llm.language_id import UNKNOWN, identify, learn_prototypes
 from cyclestat.llm.line_dedup import remove_shared_lines
 from cyclestat.llm.mixing import mix
@@ -23,6 +23,9 @@ from cyclestat.llm.storage import read_table, stored
 #: 99 % of them score more once the language is known.
 LONG_TEXT, LEAST_COSINE = 200, 0.35
 
+#: Benchmark items of fewer words, such as a single name, occur in any text.
+LEAST_ITEM_WORDS = 5
+
 
 def _key() -> F.Column:
     return F.xxhash64("doc_id", "text")
@@ -50,23 +53,29 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near-duplicates, of the document with the smallest
     doc_id. A null doc_id comes last. Documents that share the smallest doc_id, and
-    repeated rows of one document, are one row afterwards."""
+    repeated rows of one document, are one row afterwards; of repeated rows the one whose
+    other columns come first as JSON."""
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc")
     kept = similarity_classes(docs).groupBy("component").agg(F.min(order)["doc"].alias("text_key")).select("text_key")
     rows = docs.withColumn("text_key", _key()).join(kept.hint("shuffle_hash"), "text_key")
-    return rows.groupBy("text_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    others = F.to_json(F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))))
+    return rows.groupBy("text_key").agg(F.min_by(F.struct(*docs.columns), others).alias("row")).select("row.*")
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no ten-word phrase with the benchmark."""
-    checked = contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents that hold no ten-word phrase of the benchmark, and no whole item of five
+    to nine words. Shorter items are passed over."""
+    items = read_table(spark, sf_dir, "benchmark").where(F.regexp_count("text", F.lit(WORD)) >= LEAST_ITEM_WORDS)
+    checked = contaminated_documents(docs, items)
     dropped = checked.where("contaminated").select("text_key").distinct().hint("shuffle_hash")
     return docs.join(dropped, _key() == F.col("text_key"), "left_anti")
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix takes, in order of training position, with the
-    words taken and the times of all copies."""
+    words taken and the times of all copies. These columns replace given ones of their
+    names."""
+    docs = docs.drop("taken", "position", "copies", "text_key")
     taken = mix(docs).where("taken > 0").select("text_key", "taken", "position", "copies").dropDuplicates(["text_key"])
     return docs.withColumn("text_key", _key()).join(taken, "text_key").drop("text_key").orderBy("position", "doc_id")
 
