@@ -7,14 +7,20 @@ get equal pseudonyms in every document, and different values stay different.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestat.llm.storage import read_table
 
 ROUNDS = 8
-#: Days from 1900-01-01 that dates are permuted in (to 2101-11-11), as a product of two halves.
-FIRST_DAY, DAY_HALVES = "1900-01-01", (256, 288)
+#: Dates are permuted from this day on: the first twelve days of each of so many months
+#: among themselves, and so many later days, as a square.
+FIRST_DAY, MONTHS, LATE_DAYS_ROOT = "1900-01-01", 202 * 12, 211
+#: Days after the twelfth in an average month. Counts over the years stray from it by under 13 days.
+LATE_DAYS_A_MONTH = 18.437
 
 # Every pattern starts at a fixed border and has bounded repeats, so a long run of
 # letters or digits is passed over once.
@@ -55,6 +61,11 @@ def permuted(x: Column, y: Column, x_size: Column | int, y_size: Column | int, k
     return F.aggregate(F.array(*[F.lit(i) for i in range(ROUNDS)]), pair(x, y), step)
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` worked out a single time, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -68,8 +79,7 @@ def permuted_digits(digits: Column, key: str, kind: str) -> Column:
         F.substring(digits, F.lit(1), left).cast("long"), F.substring(digits, left + 1, n - left).cast("long"),
         size(left), size(n - left), key, kind,
     )
-    # Through an array, so that the permutation is worked out once for both halves.
-    return F.get(F.transform(F.array(p), lambda q: F.concat(F.lpad(q["x"].cast("string"), left, "0"), F.lpad(q["y"].cast("string"), n - left, "0"))), F.lit(0))
+    return _once(p, lambda q: F.concat(F.lpad(q["x"].cast("string"), left, "0"), F.lpad(q["y"].cast("string"), n - left, "0")))
 
 
 def in_format_of(value: Column, digits: Column) -> Column:
@@ -91,15 +101,39 @@ def check_digit(body: Column) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    out = None
-    for form in ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy"):
-        shape = "^" + "".join(r"\d" if c.isalpha() else f"[{c}]" for c in form) + "$"
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        p = permuted(F.floor(day / DAY_HALVES[1]), day % DAY_HALVES[1], *DAY_HALVES, key, "date")
-        moved = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (p["x"] * DAY_HALVES[1] + p["y"]).cast("int")), form)
-        valid = value.rlike(shape) & day.between(0, DAY_HALVES[0] * DAY_HALVES[1] - 1)
-        out = F.when(valid, moved) if out is None else out.when(valid, moved)
-    return out.otherwise(value)
+    """Dates with slashes are read day first where that gives a date, else month first.
+
+    Days up to the twelfth stay such days and later ones stay later ones. So a date
+    with slashes can be read in as many ways as before, and the two spellings never
+    give different dates the same text.
+    """
+    mark, first = F.substring(value, 3, 1), F.lit(FIRST_DAY).cast("date")
+    form = (
+        F.when((mark == "/") & (F.substring(value, 4, 2) > "12"), "MM/dd/yyyy").when(mark == "/", "dd/MM/yyyy")
+        .when(mark == ".", "dd.MM.yyyy").otherwise("yyyy-MM-dd")
+    )
+
+    def moved(day: Column) -> Column:
+        month = F.months_between(F.trunc(day, "month"), first).cast("int")
+        late = F.datediff(day, first) - 12 * (month + 1)
+        early = F.dayofmonth(day) <= 12
+        either = lambda a, b: F.when(early, a).otherwise(b)
+        p = permuted(
+            either(month, F.floor(late / LATE_DAYS_ROOT)), either(F.dayofmonth(day) - 1, late % LATE_DAYS_ROOT),
+            either(MONTHS, LATE_DAYS_ROOT), either(12, LATE_DAYS_ROOT), key, "date",
+        )
+        new = _once(p, lambda q: either(F.date_add(F.add_months(first, q["x"].cast("int")), q["y"].cast("int")), _late_day(q["x"] * LATE_DAYS_ROOT + q["y"])))
+        return F.when(either(month.between(0, MONTHS - 1), late.between(0, LATE_DAYS_ROOT**2 - 1)), F.call_function("date_format", new, form))
+
+    return F.coalesce(_once(F.try_to_timestamp(value, form).cast("date"), moved), value)
+
+
+def _late_day(n: Column) -> Column:
+    """The n-th of all days after the twelfth of their month."""
+    first = F.lit(FIRST_DAY).cast("date")
+    month = F.floor((n - 5) / LATE_DAYS_A_MONTH).cast("int") + 1  # the right one or the next
+    too_late = F.datediff(F.add_months(first, month), first) - 12 * month > n
+    return F.date_add(first, (n + 12 * (month + 1) - F.when(too_late, 12).otherwise(0)).cast("int"))
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -128,7 +162,7 @@ def _social(value: Column, key: str) -> Column:
 def _card(value: Column, key: str) -> Column:
     digits = _digits(value)
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    new = F.get(F.transform(F.array(permuted_digits(body, key, "card")), lambda b: F.concat(b, check_digit(b))), F.lit(0))
+    new = _once(permuted_digits(body, key, "card"), lambda b: F.concat(b, check_digit(b)))
     return F.when(check_digit(body) == F.substring(digits, -1, 1), in_format_of(value, new)).otherwise(value)
 
 
@@ -154,7 +188,7 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
     ``n_replaced`` and ``has_personal_data``.
 
     Replaced are card numbers that pass the Luhn check, existing calendar dates from
-    1900 to 2101, IPv4 addresses, phone numbers with a country code and US social
+    1900 to 2100, IPv4 addresses, phone numbers with a country code and US social
     security numbers, each by another valid value written the same way. An email
     address keeps its domain and gets a keyed alias. Other numbers stay. A null
     text stays null; every row and every other column stays. Column names of the
@@ -179,5 +213,8 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFram
 def documents_with_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its personal values replaced. The secret key is the
     setting ``spark.cyclestat.pseudonymKey``; without it, a key for trial runs."""
-    key = spark.conf.get("spark.cyclestat.pseudonymKey", "trial runs only")
+    key = spark.conf.get("spark.cyclestat.pseudonymKey", None)
+    if key is None:
+        key = "trial runs only"
+        logging.getLogger(__name__).warning("spark.cyclestat.pseudonymKey is not set: these pseudonyms can be undone by anyone")
     return pseudonymised(read_table(spark, sf_dir, "documents"), key).select("doc_id", "text", "n_replaced", "has_personal_data")
