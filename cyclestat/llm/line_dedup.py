@@ -36,56 +36,50 @@ def _line_keys(text: Column) -> Column:
 
 
 def shared_lines(docs: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """Keys of the lines that at least ``min_sites`` different sites carry.
+    """Keys of the lines that at least ``min_sites`` different sites carry, in at least as
+    many different texts.
 
-    A null site counts as no site.
+    The lines of a text that was copied to many sites are thus no boilerplate, but a
+    menu around it is. A null site counts as no site.
     """
-    keys = F.array_distinct(_line_keys(F.col("text")))
+    keys = _line_keys(F.col("text"))
     lines = stored(
         docs.where(F.col(site_col).isNotNull() & F.col("text").isNotNull())
-        .select(F.xxhash64(site_col).alias("site"), F.explode(keys).alias("line")),
+        .select(F.xxhash64(site_col).alias("site"), keys.alias("keys"))
+        .select("site", F.xxhash64("keys").alias("whole"), F.explode(F.array_distinct("keys")).alias("line")),
         "lines",
     )
     # A line that fewer rows carry can't reach the threshold: no sketch needed.
     often = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_sites).select("line")
     candidates = lines.join(often, "line")
+    estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_LOG_K)))
     spread = stored(
-        candidates.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_K))).alias("sites")),
-        "line-spread",
+        candidates.groupBy("line").agg(F.least(estimate("site"), estimate("whole")).alias("spread")), "line-spread"
     )
-    near = F.abs(F.col("sites") - min_sites) <= F.greatest(F.lit(NEAR * min_sites), F.lit(1.0))
-    exact = (
-        candidates.join(spread.where(near).select("line"), "line")
-        .distinct().groupBy("line").agg(F.count("*").alias("sites"))
-    )
-    return spread.where(~near).unionByName(exact).where(F.col("sites") >= min_sites).select("line")
+    near = F.abs(F.col("spread") - min_sites) <= F.greatest(F.lit(NEAR * min_sites), F.lit(1.0))
+    unsettled = candidates.join(spread.where(near).select("line"), "line")
+    distinct = lambda c: unsettled.select("line", c).distinct().groupBy("line").agg(F.count("*").alias("spread"))
+    exact = distinct("site").unionByName(distinct("whole")).groupBy("line").agg(F.min("spread").alias("spread"))
+    return spread.where(~near).unionByName(exact).where(F.col("spread") >= min_sites).select("line")
 
 
 def remove_shared_lines(docs: DataFrame, site_col: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and the columns
-    ``n_lines`` and ``n_removed``.
+    ``n_lines`` and ``n_removed``, which replace given ones of these names.
 
     Every row and every other column stays. Lines are compared without outer
     white space; blank lines are never boilerplate. A null text stays null, with 0
-    lines. Lines go however much of a document they make up. Only a text that stands
-    line for line on ``min_sites`` sites stays whole: its lines are shared because the
-    text was copied, and near-duplicate detection finds the copies. Repeated rows are
+    lines. Lines go however much of a document they make up. Repeated rows are
     each cleaned. Column names of the form ``_shared_*`` are reserved.
     """
     if not docs.columns:
         raise ValueError("no columns")
     shared = stored(shared_lines(docs, site_col, min_sites), "shared-lines")
     row = F.xxhash64("text")  # equal texts share their lines, so the text's hash is key enough
-    keyed = docs.where(F.col("text").isNotNull()).withColumn("_shared_keys", _line_keys(F.col("text")))
-    whole = F.xxhash64("_shared_keys")
-    copied = (
-        keyed.where(F.col(site_col).isNotNull()).select(whole.alias("whole"), F.xxhash64(site_col).alias("site"))
-        .distinct().groupBy("whole").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites).select("whole")
-    )
     hits = (
-        keyed.select(row.alias("_shared_row"), whole.alias("whole"), F.explode(F.array_distinct("_shared_keys")).alias("line"))
-        .join(shared, "line").groupBy("_shared_row", "whole").agg(F.collect_set("line").alias("_shared_lines"))
-        .join(copied, "whole", "left_anti").drop("whole")
+        docs.where(F.col("text").isNotNull())
+        .select(row.alias("_shared_row"), F.explode(F.array_distinct(_line_keys(F.col("text")))).alias("line"))
+        .join(shared, "line").groupBy("_shared_row").agg(F.collect_set("line").alias("_shared_lines"))
     )
     lines = _lines(F.col("text"))
     hit = lambda x: F.coalesce(F.array_contains("_shared_lines", _line_key(x)), F.lit(False))

@@ -60,6 +60,29 @@ def test_shared_lines_go_from_short_pages_too(documents):
     assert {r.doc_id: (r.text, r.n_removed) for r in got} == {i: (t.split("\n")[1], 1) for i, t, *_ in rows}
 
 
+def test_shared_lines_match_brute_force(documents):
+    rng = random.Random(5)
+    pool = [prose(500 + i, 5) for i in range(40)]
+    texts = ["\n".join(rng.sample(pool[: rng.choice((12, 40))], 4)) for _ in range(60)]
+    rows = [(i, rng.choice(texts), "en", rng.choice([f"s{j}" for j in range(14)] + [None])) for i in range(300)]
+    sites, carriers = defaultdict(set), defaultdict(set)
+    for _, text, _, site in rows:
+        for line in text.split("\n") if site else []:
+            sites[line].add(site)
+            carriers[line].add(text)
+    shared = {line for line in pool if len(sites[line]) >= 8 and len(carriers[line]) >= 8}
+    assert 0 < len(shared) < len(pool)
+    got = line_dedup.remove_shared_lines(documents(rows)).collect()
+    assert {r.doc_id: r.text for r in got} == {i: "\n".join(x for x in t.split("\n") if x not in shared) for i, t, *_ in rows}
+
+
+def test_the_menu_around_a_copied_text_goes(documents):
+    menu, article = "Home | About us", f"{prose(55, 30)}\n{prose(56, 30)}"
+    rows = [(i, f"{menu}\n{article}", "en", f"s{i}") for i in range(9)] + [(20 + i, f"{menu}\n{prose(i, 9)}", "en", f"s{i}") for i in range(9)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_shared_lines(documents(rows)).collect()}
+    assert got == {i: t.split("\n", 1)[1] for i, t, *_ in rows}
+
+
 def test_lines_on_fewer_sites_stay(documents):
     rows = [(i, f"{prose(i, 12)}\nshared line", "en", f"s{i % 7}") for i in range(30)]
     assert {r.n_removed for r in line_dedup.remove_shared_lines(documents(rows)).collect()} == {0}
@@ -211,6 +234,18 @@ def test_pseudonyms_keep_format_and_links(documents):
     assert all(got[i].text == t and not got[i].has_personal_data for i, t, *_ in rows if i > 2)
 
 
+def test_different_dates_get_different_pseudonyms(spark):
+    days = spark.sql("SELECT explode(sequence(DATE '1900-01-01', DATE '2100-12-31')) AS day").repartition(8)
+    spelt = days.select("day", F.explode(F.array(*(F.date_format("day", f) for f in ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")))).alias("old"))
+    got = spelt.select("day", "old", pseudonyms.pseudonym(F.col("old"), "k").alias("new")).distinct().toPandas()
+    new = got.drop_duplicates("old")["new"]
+    assert new.is_unique and (got["old"] != got["new"]).mean() > 0.99
+    assert new.str.fullmatch(r"\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4}").all()
+    by_day = got[got["old"].str.contains("-")].set_index("day")["new"]  # all spellings of a day stay linked
+    late = got[got["old"].str[:2].gt("12") & got["old"].str[2].eq("/")]
+    assert (late["new"].str[6:] + "-" + late["new"].str[3:5] + "-" + late["new"].str[:2] == late["day"].map(by_day)).all()
+
+
 def test_permutation_reaches_every_value_once(spark):
     pairs = spark.range(12 * 7).select(pseudonyms.permuted(F.floor(F.col("id") / 7), F.col("id") % 7, 12, 7, "k", "t").alias("p"))
     assert {tuple(r.p) for r in pairs.collect()} == {(x, y) for x in range(12) for y in range(7)}
