@@ -282,3 +282,33 @@ SELECT start_date, count(*) AS trips, quantile_cont(duration_min, 0.5) AS p50_mi
        quantile_cont(duration_min, 0.9) AS p90_minutes
 FROM clean_trips GROUP BY 1
 """
+
+
+def unusual_days(trips: DataFrame, calendar: DataFrame, factor: float = 2) -> DataFrame:
+    """Days with over ``factor`` times more or fewer trips than usual for their weekday.
+
+    Usual is the median of the same weekday in the four weeks before and after. Each
+    day's count is handed to the days it is compared with, so no window spans all days.
+    """
+    counts = trips.groupBy(F.col("start_date").alias("day")).agg(F.count(F.lit(1)).alias("trips"))
+    span = counts.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    days = (
+        calendar.where(F.col("day").between(F.lit(span["first"]), F.lit(span["last"]))).select("day", "holiday_name")
+        .join(counts, "day", "left").na.fill(0, ["trips"])
+    )
+    weeks = F.array(*(F.lit(7 * w) for w in range(-4, 5) if w))
+    usual = days.select(F.explode(F.transform(weeks, lambda n: F.date_add("day", n))).alias("day"), "trips").groupBy("day").agg(
+        F.percentile("trips", F.lit(0.5)).alias("expected")
+    )
+    broken = (F.col("trips") > F.col("expected") * factor) | (F.col("trips") < F.col("expected") / factor)
+    return days.join(usual, "day").where(broken).select("day", "trips", "expected", "holiday_name")
+
+
+UNUSUAL_DAYS_SQL = """
+WITH t AS (SELECT start_date AS day, count(*) AS n FROM clean_trips GROUP BY 1),
+d AS (SELECT day, coalesce(n, 0) AS trips, holiday_name FROM calendar_days LEFT JOIN t USING (day)
+      WHERE day BETWEEN (SELECT min(day) FROM t) AND (SELECT max(day) FROM t)),
+e AS (SELECT a.day, a.trips, a.holiday_name, median(b.trips) AS expected
+      FROM d a JOIN d b ON abs(b.day - a.day) IN (7, 14, 21, 28) GROUP BY ALL)
+SELECT day, trips, expected, holiday_name FROM e WHERE trips > 2 * expected OR trips < expected / 2
+"""

@@ -19,6 +19,7 @@ from cyclestat.operators import (
     cleaning,
     cleaning_sql,
     clusters,
+    deliveries,
     graph,
     learning,
     operations,
@@ -26,6 +27,7 @@ from cyclestat.operators import (
     ridership,
     segments,
     sketches,
+    station_activity,
     station_identity,
     stations,
 )
@@ -375,6 +377,42 @@ def overlapping_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.overlapping_rides(cleaned(spark, data_dir, keep=("start_time",)))
 
 
+def station_stock_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes standing at each station through each day."""
+    return station_activity.station_stock_daily(cleaned(spark, data_dir, keep=("start_time",)), tables.calendar_days(spark, data_dir))
+
+
+def new_station_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether new stations bring rides or take them from their neighbours."""
+    return station_activity.new_station_impact(cleaned(spark, data_dir))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which ridership broke from its pattern."""
+    return ridership.unusual_days(cleaned(spark, data_dir), tables.calendar_days(spark, data_dir))
+
+
+def reconcile_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare delivered files with their delivery notes. The rows are written to
+    ``<out_dir>/reconciled`` and those of complete files, which an import may load, to
+    ``<out_dir>/released``."""
+    out_dir = (out_dir or fresh_output_dir(spark, "deliveries")).rstrip("/")
+    checked = deliveries.reconciled_deliveries(
+        tables.trip_records(spark, data_dir), tables.trip_files(spark, data_dir), tables.read_table(spark, data_dir, "delivery_notes")
+    )
+    checked.write.parquet(f"{out_dir}/reconciled")
+    checked = spark.read.parquet(f"{out_dir}/reconciled")
+    checked.where("status = 'complete'").select("file_path").write.parquet(f"{out_dir}/released")
+    return checked
+
+
+def released_trips(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Cleaned trips of the files that ``reconcile_deliveries`` released into ``out_dir``."""
+    released = spark.read.parquet(f"{out_dir.rstrip('/')}/released")
+    files = tables.trip_files(spark, data_dir).join(released, "file_path", "left_semi")
+    return cleaning.clean_trips(tables.trip_records(spark, data_dir), files)
+
+
 # Column rules applied to the distinct raw values of the considered lines, one
 # report per rule: what each spelling found in the delivered data turns into.
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("trip_records", "trip_files", "calendar_days", "gender_codes")
+TABLES = ("trip_records", "trip_files", "calendar_days", "gender_codes", "delivery_notes")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

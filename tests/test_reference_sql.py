@@ -10,7 +10,9 @@ import os
 
 import pytest
 
-from cyclestat.operators import bikes, cleaning_sql, graph, operations, profiling, ridership, segments, station_identity, stations
+from cyclestat.operators import (
+    bikes, cleaning_sql, deliveries, graph, operations, profiling, ridership, segments, station_activity, station_identity, stations,
+)
 from cyclestat.plans import published, reports
 from cyclestat.sources import files as delivered
 from cyclestat.streaming import trips as streams
@@ -20,6 +22,12 @@ from oracle import assert_same_rows
 over = cleaning_sql.over_clean_trips
 
 CASES = {
+    "station_stock_daily": (
+        reports.station_stock_daily, over(station_activity.STATION_STOCK_DAILY_SQL, cleaning_sql.CLEAN_TRIPS_WITH_START_TIME_SQL)
+    ),
+    "new_station_impact": (reports.new_station_impact, over(station_activity.NEW_STATION_IMPACT_SQL)),
+    "unusual_days": (reports.unusual_days, over(ridership.UNUSUAL_DAYS_SQL)),
+    "reconcile_deliveries": (reports.reconcile_deliveries, deliveries.RECONCILED_DELIVERIES_SQL),
     "recover_station_ids": (reports.recover_station_ids, over(station_identity.RECOVERED_STATION_IDS_SQL)),
     "build_station_dimension": (reports.build_station_dimension, over(station_identity.STATION_DIMENSION_SQL)),
     "publish_trips_by_month": (reports.publish_trips_by_month, over(published.PUBLISHED_MONTHS_SQL)),
