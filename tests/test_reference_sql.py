@@ -113,7 +113,8 @@ def test_matches_reference_sql_small(spark, data_root, name):
 
 ODD_CASES = ["parse_start_date", "start_hour", "impute_birth_year", "clean_trips", "rider_segments_dense", "stations_by_year", "bikes_by_year", "bike_relocations",
              "cleaning_drop_reasons", "file_row_counts", "null_token_profile", "duplicate_trip_rows", "station_coordinate_drift", "station_idle_days", "trip_duration_outliers",
-             "rider_age_profile_by_station", "fleet_in_service_daily", "ride_time_by_clock_hour", "overlapping_rides"]
+             "rider_age_profile_by_station", "fleet_in_service_daily", "ride_time_by_clock_hour", "overlapping_rides",
+             "station_stock_daily", "new_station_impact", "unusual_days", "reconcile_deliveries"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
