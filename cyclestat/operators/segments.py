@@ -36,16 +36,22 @@ def rider_segments_dense(trips: DataFrame, edges: tuple[int, ...] = AGE_EDGES) -
 
     One aggregation over the trips feeds both the occupied cells and the
     per-year domains (trips without a bracket still contribute their date,
-    gender and user type), so the trips are scanned and cleaned once. Each
-    year's domains are small sets bounded by the calendar and the code lists
+    gender and user type), so the trips are scanned and cleaned once.
+    """
+    return segment_grid(trips.groupBy("source_year", *SEGMENT_KEYS).agg(F.count(F.lit(1)).alias("trips")), edges)
+
+
+def segment_grid(counted: DataFrame, edges: tuple[int, ...] = AGE_EDGES) -> DataFrame:
+    """The full grid from trips counted by source year and segment, each segment once.
+
+    Each year's domains are small sets bounded by the calendar and the code lists
     (not by trip volume); the grid is their ``explode`` product per year, so
     no join pairs rows, and it meets the occupied cells in one keyed join.
     """
-    base = trips.groupBy("source_year", *SEGMENT_KEYS).agg(F.count(F.lit(1)).alias("trips"))
-    cells = base.where(F.col("age_bracket").isNotNull())
-    # collect_list (not collect_set) keeps Catalyst from dropping ``base`` as a
+    cells = counted.where(F.col("age_bracket").isNotNull())
+    # collect_list (not collect_set) keeps Catalyst from dropping ``counted`` as a
     # redundant aggregate, so both branches share its exchange and one scan.
-    domains = base.groupBy("source_year").agg(
+    domains = counted.groupBy("source_year").agg(
         F.array_distinct(F.collect_list("start_date")).alias("dates"),
         F.array_distinct(F.collect_list("gender")).alias("genders"),
         F.array_distinct(F.collect_list("user_type")).alias("user_types"),

@@ -31,11 +31,13 @@ from cyclestat.operators import (
     station_identity,
     stations,
 )
-from cyclestat.plans import dashboard, imports, published
+from cyclestat.plans import comparison, dashboard, imports, published, refresh
 from cyclestat.session import checkpoint_dir
 from cyclestat.sources import files as delivered
 from cyclestat.sources import tables
 
+REFRESH_CUTOFF = "2020-01-01 00:00:00"
+
 
 def cleaned(spark: SparkSession, data_dir: str, config: CleaningConfig = DEFAULT_CONFIG, keep=()) -> DataFrame:
     """Cleaned trips of the landing tables in ``data_dir``."""
@@ -413,6 +415,25 @@ def released_trips(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     return cleaning.clean_trips(tables.trip_records(spark, data_dir), files)
 
 
+def compare_imports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What it does to the dashboard tables to leave out trips without an end station
+    instead of booking them on station 0. Both sets of tables go to ``<out_dir>/filled``
+    and ``<out_dir>/dropped``, the differing rows to ``<out_dir>/differences``."""
+    out_dir = (out_dir or fresh_output_dir(spark, "comparison")).rstrip("/")
+    filled = comparison.write_tables(cleaned(spark, data_dir), f"{out_dir}/filled")
+    dropped = comparison.write_tables(cleaned(spark, data_dir, CleaningConfig(missing_end_station="drop")), f"{out_dir}/dropped")
+    return comparison.compare_tables(filled, dropped, f"{out_dir}/differences")
+
+
+def refresh_dashboard_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Build the dashboard tables from the files landed up to ``cutoff``, then bring them up
+    to date from the later files alone; returns what the second step changed."""
+    store_dir = store_dir or fresh_output_dir(spark, "dashboard-store")
+    records, files = tables.trip_records(spark, data_dir), tables.trip_files(spark, data_dir)
+    refresh.refresh_tables(records, files.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp_ntz")), store_dir)
+    return refresh.refresh_tables(records, files, store_dir)
+
+
 # Column rules applied to the distinct raw values of the considered lines, one
 # report per rule: what each spelling found in the delivered data turns into.
 
@@ -522,3 +543,4 @@ FROM ({cleaning_sql.CONSIDERED_LINES_SQL}) l
 """
 DURATION_MINUTES_SQL = cleaning_sql.over_clean_trips("SELECT DISTINCT duration_s, duration_min FROM clean_trips")
 RIDER_AGE_SQL = cleaning_sql.over_clean_trips("SELECT DISTINCT birth_year, rider_age, age_bracket FROM clean_trips")
+REFRESHED_TABLES_SQL = refresh.refreshed_tables_sql(REFRESH_CUTOFF)

@@ -13,7 +13,7 @@ import pytest
 from cyclestat.operators import (
     bikes, cleaning_sql, deliveries, graph, operations, profiling, ridership, segments, station_activity, station_identity, stations,
 )
-from cyclestat.plans import published, reports
+from cyclestat.plans import comparison, published, reports
 from cyclestat.sources import files as delivered
 from cyclestat.streaming import trips as streams
 
@@ -22,6 +22,8 @@ from oracle import assert_same_rows
 over = cleaning_sql.over_clean_trips
 
 CASES = {
+    "compare_imports": (reports.compare_imports, comparison.COMPARED_END_STATION_RULES_SQL),
+    "refresh_dashboard_tables": (reports.refresh_dashboard_tables, reports.REFRESHED_TABLES_SQL),
     "station_stock_daily": (
         reports.station_stock_daily, over(station_activity.STATION_STOCK_DAILY_SQL, cleaning_sql.CLEAN_TRIPS_WITH_START_TIME_SQL)
     ),
@@ -114,7 +116,8 @@ def test_matches_reference_sql_small(spark, data_root, name):
 ODD_CASES = ["parse_start_date", "start_hour", "impute_birth_year", "clean_trips", "rider_segments_dense", "stations_by_year", "bikes_by_year", "bike_relocations",
              "cleaning_drop_reasons", "file_row_counts", "null_token_profile", "duplicate_trip_rows", "station_coordinate_drift", "station_idle_days", "trip_duration_outliers",
              "rider_age_profile_by_station", "fleet_in_service_daily", "ride_time_by_clock_hour", "overlapping_rides",
-             "station_stock_daily", "new_station_impact", "unusual_days", "reconcile_deliveries"]
+             "station_stock_daily", "new_station_impact", "unusual_days", "reconcile_deliveries",
+             "compare_imports", "refresh_dashboard_tables"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
