@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cyclestat.config import DEFAULT_CONFIG, CleaningConfig
 from cyclestat.functions import columns
 from cyclestat.operators import (
+    bike_moves,
     bikes,
     cleaning,
     cleaning_sql,
@@ -415,6 +416,11 @@ def released_trips(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     return cleaning.clean_trips(tables.trip_records(spark, data_dir), files)
 
 
+def plan_bike_moves_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's truck moves between stations, with the least distance."""
+    return bike_moves.plan_bike_moves_daily(cleaned(spark, data_dir))
+
+
 def compare_imports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What it does to the dashboard tables to leave out trips without an end station
     instead of booking them on station 0. Both sets of tables go to ``<out_dir>/filled``
