@@ -68,8 +68,9 @@ class Words:
         self.langs = sorted(set(langs))
         number = {lang: i for i, lang in enumerate(self.langs)}
         self.lang = np.array([number[lang] for lang in langs], np.int64)[text]
-        codes = np.array([_text_hash(lang) for lang in self.langs], np.uint64)
-        self.hash = mixed(self._hashes() ^ codes[self.lang]) if len(self.starts) else np.empty(0, np.uint64)
+        # Mixed once more, as texts also hold words that are spelled like a language.
+        codes = mixed(np.array([_text_hash(lang) for lang in self.langs], np.uint64) + np.uint64(1))
+        self.hash = mixed(self._hashes() + codes[self.lang]) if len(self.starts) else np.empty(0, np.uint64)
 
     def _hashes(self) -> np.ndarray:
         """Hashed in parts that fit the processor's cache."""

@@ -49,6 +49,12 @@ def test_equals_plain_count(spark, documents, top, wave):
     assert sorted(map(tuple, got.collect())) == plain(rows, top, 6)
 
 
+def test_words_spelled_like_languages(spark, documents):
+    rows = [("de en la en de, not en but de", "en"), ("en de la de en, not de but en", "de"), ("und en und de, en", None), ("de la en", "de")] * 7
+    docs = documents([(i, text, lang, "s") for i, (text, lang) in enumerate(rows)])
+    assert sorted(map(tuple, collocations(docs, min_count=6).collect())) == plain(rows, 2000, 6)
+
+
 def test_tables_without_phrases(documents):
     assert collocations(documents([(1, "too rare to count", "en", "s"), (2, None, None, None)])).count() == 0
     assert collocations(documents([(1, "x", "en", "s")]).limit(0)).count() == 0
