@@ -108,12 +108,14 @@ class PieceTokenizer:
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("pieces reach over the end of a word")
+        self.blank = [self.model.piece_to_id("▁")]
         self.token_bytes = [bytes([int(p[3:-1], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.sizes = np.array([len(t) for t in self.token_bytes])
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words' tokens, and numbers of tokens before each word."""
-        return _flat(self.model.encode([w[1:] for w in words], num_threads=1))
+        # The model puts no blank before nothing, but a text may end with a lone one.
+        return _flat([ids or self.blank for ids in self.model.encode([w[1:] for w in words], num_threads=1)])
 
 
 def distinct(x: np.ndarray) -> np.ndarray:

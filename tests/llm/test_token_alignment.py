@@ -63,7 +63,7 @@ def plain(rows):
 ODD = [
     "The quick brown fox can't jump over 1234567 lazy dogs!", "The quick brown fox", "The quick brown fox", "  two  blanks   and more  ", " ", "\n", "a\n b\t\tc \n",
     "Straße naïve café 日本語の文章 🙂🙂 ñandú", "no break  blank  wide 　 x", "a ▁ sign that the piece model reads as a blank", "<|endoftext|> and <s> are plain text </s>",
-    "", None, "nul\x00byte", "x" * 3000, "aaaa aaaa aaaaaaaa" * 50, "ends with white space \n\n", "   starts with it",
+    "", None, "nul\x00byte", "x" * 3000, "aaaa aaaa aaaaaaaa" * 50, "ends with white space \n\n", "   starts with it", "ends with one blank ", "é ",
 ]
 
 
