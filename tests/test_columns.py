@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from cyclestat.config import AGE_EDGES
+from cyclestat.config import AGE_EDGES, RAW_TRIP_COLUMNS
 from cyclestat.functions import columns as C
+from cyclestat.operators.cleaning import clean_lines
 
 
 def _one_col(spark, values, expr_fn, typ="string"):
@@ -109,3 +111,27 @@ def test_only_finite_decimal_text_is_a_number(spark):
     texts = ["72", " 72.9", "-1e2", "72f", "72d", "0x1p3", "Infinity", "NAN", "1e999", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(C.lenient_long("t"), C.round_coord("t")).collect()
     assert [tuple(r) for r in rows] == [(72, 72.0), (72, 72.9), (-100, -100.0)] + [(None, None)] * 8
+
+
+def test_cleaning_compiles_to_methods_that_the_jvm_compiles_too(spark):
+    raw = spark.createDataFrame([("1",) * len(RAW_TRIP_COLUMNS)], ", ".join(f"{c} string" for c in RAW_TRIP_COLUMNS)).repartition(1)
+    trips = clean_lines(raw.selectExpr("*", "'201401.csv' AS source_file", "2014 AS source_year"))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", trips._jdf.queryExecution().explainString(mode))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_odd_spellings_of_dates_hours_and_numbers(spark):
+    dates = ["1/2/2015", "01/02/2015", "1/2/15", "1/2/2015/", "2015-01-02\n", "2015-01-02T/", "001/2/2015", "2/30/2015", ""]
+    assert _one_col(spark, dates, C.parse_date_text) == [dt.date(2015, 1, 2)] * 2 + [None] * 7
+    times = ["x 7:57", "x 007:5", "x 24:00", "x  7:57", "x 7", "7:57", "x :5", "x 23:1:1"]
+    assert _one_col(spark, times, C.start_hour) == [7, 7, None, None, None, None, None, 23]
+    assert _one_col(spark, times, C.hour_digits) == ["7", "007", "24", " 7", None, None, "", "23"]
+    numbers = ["1e999", "-1e999", "9223372036854775808000", "72f", "Infinity", "7\n", "", " 5 "]
+    assert _one_col(spark, numbers, C.lenient_long) == [None] * 7 + [5]
+    assert _one_col(spark, numbers[:2], C.round_coord) == [None, None]
