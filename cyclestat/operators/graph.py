@@ -27,8 +27,13 @@ def station_vertices(trips: DataFrame) -> DataFrame:
     return ends.where(F.col("station_id") != 0).distinct()
 
 
-def _pairs(trips: DataFrame) -> DataFrame:
-    return trips.where(_known_ends()).select(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
+def _pairs(trips: DataFrame, *more: str) -> DataFrame:
+    return trips.where(_known_ends()).select(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"), *more)
+
+
+def _flows(trips: DataFrame) -> DataFrame:
+    """Number of trips between every two station ids, 0 included; the trips are read once."""
+    return _checkpointed(trips.groupBy("start_station_id", "end_station_id").agg(F.count(F.lit(1)).alias("w")))
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -42,7 +47,8 @@ def connected_components(trips: DataFrame) -> DataFrame:
     smallest label among itself and its neighbours, then the label of that
     label's vertex, which roughly halves the remaining distance per round.
     """
-    pairs = _pairs(trips).where(F.col("src") != F.col("dst")).distinct()
+    trips = _flows(trips)
+    pairs = _pairs(trips).where(F.col("src") != F.col("dst"))
     edges = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     edges = _checkpointed(edges)
     labels = _checkpointed(station_vertices(trips).select(F.col("station_id").alias("id"), F.col("station_id").alias("label")))
@@ -85,11 +91,12 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     of vertices without out-edges is spread evenly over all vertices; teleport
     is uniform. Iterates until the total absolute change is below ``tolerance``.
     """
-    vertices = _checkpointed(station_vertices(trips).select(F.col("station_id").alias("id")))
+    flows = _flows(trips)
+    vertices = _checkpointed(station_vertices(flows).select(F.col("station_id").alias("id")))
     n = vertices.count()
     if n == 0:
         return vertices.select(F.col("id").alias("station_id"), F.lit(0.0).alias("rank"))
-    weights = _pairs(trips).where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
+    weights = _pairs(flows, "w").where(F.col("src") != F.col("dst"))
     out_w = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     transitions = _checkpointed(
         weights.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
@@ -131,8 +138,9 @@ def hops_from(trips: DataFrame, hub: int = 3006) -> DataFrame:
     Breadth-first search as repeated joins of the frontier with the distinct
     edges, excluding stations already reached.
     """
-    vertices = _checkpointed(station_vertices(trips))
-    edges = _checkpointed(_pairs(trips).distinct())
+    flows = _flows(trips)
+    vertices = _checkpointed(station_vertices(flows))
+    edges = _pairs(flows)
     reached = _checkpointed(vertices.where(F.col("station_id") == hub).select("station_id", F.lit(0).alias("hops")))
     frontier = reached
     for step in count(1):
