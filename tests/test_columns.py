@@ -135,3 +135,9 @@ def test_odd_spellings_of_dates_hours_and_numbers(spark):
     numbers = ["1e999", "-1e999", "9223372036854775808000", "72f", "Infinity", "7\n", "", " 5 "]
     assert _one_col(spark, numbers, C.lenient_long) == [None] * 7 + [5]
     assert _one_col(spark, numbers[:2], C.round_coord) == [None, None]
+
+
+def test_numbers_a_cast_would_take_but_are_no_decimals(spark):
+    texts = ["0x1p3", "0X1P3", "12d", "1f", "12\t", "\t12", "Infinity", "-73.9d", "12", "-7.9", "9" * 9, "9" * 20, "1e3"]
+    assert _one_col(spark, texts, C.lenient_long) == [None] * 8 + [12, -7, 999999999, None, 1000]
+    assert _one_col(spark, texts, C.decimal) == [None] * 8 + [12.0, -7.9, 999999999.0, 1e20, 1000.0]

@@ -45,3 +45,9 @@ def test_daily_report_aggregates_partially_before_the_shuffle(spark, data_root):
 def test_top_routes_limit_each_partition_before_ranking(spark, data_root):
     plan = _plan(reports.top_routes_by_year(spark, os.path.join(data_root, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_complete_trips_are_picked_by_compiled_code(spark, data_root):
+    plan = _plan(reports.clean_trips(spark, os.path.join(data_root, "sf0.001")))
+    picked = next(line for line in plan.splitlines() if "Generate inline(" in line)
+    assert "lambdafunction" not in picked
