@@ -31,3 +31,15 @@ def test_networks(trips, report, monkeypatch):
     monkeypatch.setattr(graph, "_checkpointed", lambda df: found.append(reads(df)) or df.checkpoint())
     report(trips)
     assert sum(found) == 1
+
+
+def test_rider_model_learns_from_stored_features(spark, trips, monkeypatch):
+    columns = {
+        "duration_min": "start_hour + 1.0D", "rider_age": "30 + start_hour", "birth_year": "1990 - start_hour", "gender": "start_hour % 3",
+        "end_lat": "start_lat", "end_lon": "start_lon", "user_type": "if(start_hour < 12, 'Customer', 'Subscriber')", "source_year": "2018 + start_hour % 2",
+    }
+    learned, fit = [], learning.Pipeline.fit
+    monkeypatch.setattr(learning.Pipeline, "fit", lambda model, rows: learned.append(rows) or fit(model, rows))
+    found = learning.user_type_classifier(spark, trips.selectExpr("*", *(f"{rule} AS {name}" for name, rule in columns.items()))).collect()
+    assert "user_type" not in learned[0]._jdf.queryExecution().analyzed().toString()
+    assert [(r.source_year, r.trips) for r in found] == [(2019, 200)] and found[0].auc > 0.95
