@@ -2,10 +2,13 @@
 
 The Bradley-Terry model gives every document a strength; how likely one is preferred
 to another depends on the difference of their strengths. Here the strength is a weighted
-sum of features of the text. Pairs of a good and a bad document are drawn from labelled
-ones, and the weights are those with the least logistic loss on the pairs' feature
-differences. The line between good and bad is a quantile of the scores: as large a
-share of documents lies below it as is labelled bad.
+sum of features of the text. The weights are those with the least logistic loss over all
+pairs of a good and a bad labelled document. The line between good and bad is a quantile
+of the scores: as many labelled documents lie below it as are labelled bad.
+
+The pairs are never listed. How a document fares against all of the other label depends
+only on its strength and on how theirs are spread, so each step counts the strengths and
+then reads every labelled document once.
 
 Features describe style, not content: how letters, capitals, digits, signs and blanks
 follow one another, and how often words repeat.
@@ -13,7 +16,7 @@ follow one another, and how often words repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +26,16 @@ from pyspark.sql import functions as F
 
 from cyclestat.llm.shingles import mixed, word_hashes, word_places
 from cyclestat.llm.storage import read_table
-
-#: Labelled documents that are learned from, of each label; drawn by a hash of doc_id
-#: and text. Fewer are all used. Pairs drawn from them.
-TRAINING_DOCS, PAIRS = 10_000, 40_000
+from cyclestat.operators.joins import join_small
+from cyclestat.session import staged
+
+#: About so many documents of each label, and pairs of them, give the weights that the
+#: steps over all documents start from.
+START_DOCS, PAIRS = 5_000, 40_000
+#: The steps end when no weight changes by more, in units of the feature's spread.
+LEAST_STEP, MOST_STEPS = 0.003, 40
+#: Strengths are counted in places of this width. Beyond the reach they count as equal.
+PLACE, REACH = 1 / 128, 30.0
 #: A text with at least this score is predicted to be good.
 GOOD = 0.3
 #: Weight of the penalty on large weights, in pairs.
@@ -98,15 +107,18 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(above, -50, 50)))
 
 
-def preference_weights(good: np.ndarray, bad: np.ndarray, pairs: int = PAIRS, ridge: float = RIDGE) -> np.ndarray:
-    """Weights with the least logistic loss on pairs of a good and a bad row, found by
-    Newton's method."""
+def _lost(above: np.ndarray) -> np.ndarray:
+    """How likely the weaker one is preferred, by how far the other is above it."""
+    return 1 / (1 + np.exp(np.clip(above, -50, 50)))
+
+
+def _fitted(good: np.ndarray, bad: np.ndarray, spread: np.ndarray, pairs: int, ridge: float) -> tuple[np.ndarray, np.ndarray]:
+    """Weights, in units of the features' spread, and the curvature of the loss."""
     rng = np.random.default_rng(17)
-    spread = np.concatenate([good, bad]).std(axis=0, dtype=np.float64) + 1e-3
     differences = (good[rng.integers(0, len(good), pairs)] - bad[rng.integers(0, len(bad), pairs)]) / spread.astype(np.float32)
     weights = np.zeros(differences.shape[1])
     for _ in range(25):
-        lost = 1 / (1 + np.exp(np.clip(differences @ weights.astype(np.float32), -50, 50).astype(np.float64)))
+        lost = _lost((differences @ weights.astype(np.float32)).astype(np.float64))
         slope = differences.T @ lost.astype(np.float32) - ridge * weights
         curve = differences.T @ (differences * (lost * (1 - lost)).astype(np.float32)[:, None]) + ridge * np.eye(len(weights))
         step = np.linalg.solve(curve.astype(np.float64), slope)
@@ -114,38 +126,124 @@ def preference_weights(good: np.ndarray, bad: np.ndarray, pairs: int = PAIRS, ri
         weights += step
         if np.abs(step).max() < 1e-3:
             break
-    return weights / spread
+    return weights, curve.astype(np.float64)
+
+
+def preference_weights(good: np.ndarray, bad: np.ndarray, pairs: int = PAIRS, ridge: float = RIDGE) -> np.ndarray:
+    """Weights with the least logistic loss on pairs of a good and a bad row, found by
+    Newton's method."""
+    spread = np.concatenate([good, bad]).std(axis=0, dtype=np.float64) + 1e-3
+    return _fitted(good, bad, spread, pairs, ridge)[0] / spread
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> QualityModel | None:
-    """A model from documents (doc_id, text) and labels (doc_id, quality 0 or 1). None if
-    either label has no document. Other labels and null ids are left out."""
+def _as_rows(column: pa.Array) -> np.ndarray:
+    """Features that were stored as bytes."""
+    first = np.frombuffer(column.buffers()[1], np.int32)[column.offset] if len(column) else 0
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[first : first + len(column) * FEATURES * 4].view(np.float32).reshape(-1, FEATURES)
+
+
+def _measured(text: str) -> Column:
+    """The features of each text, as bytes."""
+
+    @F.arrow_udf("binary")
+    def measured(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in parts:
+            data = b"".join(rows.tobytes() for rows in features(texts))
+            ends = np.arange(len(texts) + 1, dtype=np.int32) * (FEATURES * 4)
+            yield pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+    return measured.asNondeterministic()(text)
+
+
+def _total(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all rows of what ``measure`` sums up for some of them, from their
+    labels and features. Each task sends one sum."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((measure(b.column("quality").to_numpy(), _as_rows(b.column("features"))) for b in batches), np.zeros(1))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], names=["total"])
+
+    sums = rows.select("quality", "features").mapInArrow(parts, "total array<double>").collect()
+    return np.sum([r.total for r in sums if len(r.total) > 1], axis=0)
+
+
+def _strengths(rows: DataFrame, weights: np.ndarray, centre: float) -> DataFrame:
+    """quality and strength, counted from ``centre``, of every row."""
+
+    @F.arrow_udf("double")
+    def strength(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in parts:
+            yield pa.array(np.clip(_as_rows(column) @ weights - centre, -REACH, REACH))
+
+    return rows.select("quality", strength.asNondeterministic()("features").alias("strength"))
+
+
+def _slope(rows: DataFrame, weights: np.ndarray, centre: float) -> np.ndarray:
+    """Where the mean likelihood over all pairs of a good and a bad row rises, by weight."""
+    place = F.floor(F.col("strength") / PLACE)
+    spread_out = _strengths(rows, weights, centre).groupBy("quality", place.alias("place")).agg(F.count("*").alias("n"), F.avg("strength").alias("at"))
+    quality, _, n, at = (np.array(c) for c in zip(*spread_out.collect()))  # at most 2 * REACH / PLACE places for each label
+    grid, good = np.unique(at), quality == 1
+    share = np.where(good, n / n[good].sum(), n / n[~good].sum())
+    # What a document of some strength loses to all of the other label.
+    pieces = np.array_split(grid, 1 + len(grid) // 512)
+    to_good = np.concatenate([_lost(at[good] - s[:, None]) @ share[good] for s in pieces]) / -n[~good].sum()
+    to_bad = np.concatenate([_lost(s[:, None] - at[~good]) @ share[~good] for s in pieces]) / n[good].sum()
+
+    def rise(label: np.ndarray, measured: np.ndarray) -> np.ndarray:
+        strength = np.clip(measured @ weights - centre, -REACH, REACH)
+        return np.where(label == 1, np.interp(strength, grid, to_bad), np.interp(strength, grid, to_good)) @ measured
+
+    return _total(rows, rise)
+
+
+def _strength_at(strengths: DataFrame, rank: int) -> float:
+    """The strength of the row that is number ``rank`` from below, to 9 decimals."""
+    place = lambda bits: F.floor(F.col("strength") * 2.0**bits)
+    inside = F.lit(True)
+    for bits in (4, 12, 20, 30):
+        for at, n in strengths.where(inside).groupBy(place(bits).alias("at")).agg(F.count("*")).orderBy("at").collect():
+            if n >= rank:
+                break
+            rank -= n
+        inside = place(bits) == at
+    return at / 2.0**30
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, start_docs: int = START_DOCS) -> QualityModel | None:
+    """A model from all documents (doc_id, text) with labels (doc_id, quality 0 or 1). None
+    if either label has no document. Other labels and null ids are left out."""
     labels = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col("quality").cast("int").alias("quality"))
-    found = {r.quality: r.n for r in labels.groupBy("quality").agg(F.count("*").alias("n")).collect()}
-    if len(found) < 2:
-        return None
-    share = lambda quality: float(1 << 40) * training_docs / found[quality]
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.when(F.col("quality") == 1, share(1)).otherwise(share(0))
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            measured = [row.tobytes() for part in features(batch.column("text")) for row in part]
-            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(measured, pa.binary())], names=["quality", "features"])
-
-    # At most about two times training_docs ids are broadcast.
-    sample = docs.select("doc_id", "text").join(F.broadcast(labels.where(drawn)), "doc_id").select("text", "quality")
-    table = sample.mapInArrow(rows, "quality int, features binary").toArrow()
-    measured = np.frombuffer(b"".join(table.column("features").to_pylist()), np.float32).reshape(-1, FEATURES)
-    order = np.lexsort(measured[:, -WORD_FEATURES:].T)  # the same pairs in every run
-    measured, quality = measured[order], table.column("quality").to_numpy()[order]
-    good, bad = measured[quality == 1], measured[quality == 0]
-    if not len(good) or not len(bad):
-        return None
-    weights = preference_weights(good, bad)
-    strength, each = measured @ weights, np.where(quality == 1, found[1] / len(good), found[0] / len(bad))
-    order = np.argsort(strength)
-    below = np.searchsorted(np.cumsum(each[order]), found[0])
-    return QualityModel(weights, float(strength[order][min(below, len(order) - 1)]))
+    measured = docs.select("doc_id", _measured("text").alias("features"))
+    with staged(join_small(measured, labels, "doc_id"), "quality") as rows:
+        counted = rows.groupBy("quality").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_id")).collect()
+        found = {r.quality: r.n for r in counted}
+        if len(found) < 2:
+            return None
+        share = lambda quality: int((1 << 40) * min(1.0, start_docs / found[quality]))
+        drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.when(F.col("quality") == 1, share(1)).otherwise(share(0))
+        table = rows.where(drawn | F.col("doc_id").isin([r.first_id for r in counted])).select("quality", "features").toArrow().combine_chunks()
+        first, quality = np.frombuffer(b"".join(table.column("features").to_pylist()), np.float32).reshape(-1, FEATURES), table.column("quality").to_numpy()
+        order = np.lexsort(first[:, -WORD_FEATURES:].T)  # the same start in every run
+        first, quality = first[order], quality[order]
+        sums = _total(rows, lambda _, measured: np.concatenate([measured.sum(axis=0, dtype=np.float64), np.square(measured, dtype=np.float64).sum(axis=0)]))
+        mean, squares = sums.reshape(2, -1) / sum(found.values())
+        spread = np.sqrt(np.maximum(squares - mean**2, 0)) + 1e-3
+        weights, curve = _fitted(first[quality == 1], first[quality == 0], spread, PAIRS, RIDGE)
+        centre, inverse, before = float(np.median(first @ (weights / spread))), np.linalg.inv(curve), None
+        for _ in range(MOST_STEPS):
+            slope = PAIRS * _slope(rows, weights / spread, centre) / spread - RIDGE * weights
+            if before is not None:  # the curvature as the last step met it (BFGS)
+                step, change = weights - before[0], before[1] - slope
+                if step @ change > 0:
+                    turn = np.eye(FEATURES) - np.outer(step, change) / (step @ change)
+                    inverse = turn @ inverse @ turn.T + np.outer(step, step) / (step @ change)
+            before, step = (weights, slope), inverse @ slope
+            weights = weights + step * min(1.0, 1 / max(np.abs(step).max(), 1e-12))
+            if np.abs(step).max() < LEAST_STEP:
+                break
+        weights = weights / spread
+        return QualityModel(weights, centre + _strength_at(_strengths(rows, weights, centre), found[0]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

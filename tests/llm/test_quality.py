@@ -37,6 +37,15 @@ def test_held_out_texts(spark, labelled, model):
     assert np.mean([found[i].predicted == quality for i, _, quality in labelled[900:]]) > 0.95
 
 
+def test_every_labelled_text_counts(spark, labelled, model):
+    docs = spark.createDataFrame([(i, text) for i, text, _ in labelled], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in labelled[:900]], "doc_id long, quality int")
+    other = learn_quality(docs, labels, 150)  # another start, the same texts
+    scores = [np.array([r.score for r in score_quality(docs, m).orderBy("doc_id").collect()]) for m in (model, other)]
+    assert np.abs(scores[0] - scores[1]).max() < 0.02
+    assert (scores[1][:900] >= GOOD).sum() == sum(q for _, _, q in labelled[:900]) + 1
+
+
 def test_odd_texts_and_rows(spark, model):
     long = "a very long text, said again. " * 100_000
     docs = spark.createDataFrame([(1, None), (2, ""), (3, long), (None, "é"), (5, "same"), (5, "same")], "doc_id long, text string")
