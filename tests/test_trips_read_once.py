@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from cyclestat.operators import graph, learning, ridership, station_activity
+from cyclestat.operators import graph, learning, ridership, station_activity, stations
 
 
 @pytest.fixture
@@ -33,6 +34,12 @@ def test_networks(trips, report, monkeypatch):
     assert sum(found) == 1
 
 
+def test_rebalancing_needs(spark, trips):
+    days = spark.range(400).selectExpr("date_add(DATE'2019-01-01', int(id)) AS day", "false AS is_weekend", "string(null) AS holiday_name")
+    needs = stations.station_rebalancing_needs(trips.withColumn("stop_time", F.lit("2019-01-01 10:20:30")), days)
+    assert reads(needs) == 0 and needs.first().workdays == 400
+
+
 def test_rider_model_learns_from_stored_features(spark, trips, monkeypatch):
     columns = {
         "duration_min": "start_hour + 1.0D", "rider_age": "30 + start_hour", "birth_year": "1990 - start_hour", "gender": "start_hour % 3",
