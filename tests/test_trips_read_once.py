@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cyclestat.operators import graph, learning, ridership, station_activity, stations
+from cyclestat.operators import graph, learning, operations, ridership, station_activity, stations
 
 
 @pytest.fixture
@@ -34,6 +34,14 @@ def test_networks(trips, report, monkeypatch):
     assert sum(found) == 1
 
 
+@pytest.mark.parametrize("report", [operations.overlapping_rides])
+def test_rides_are_prepared_once(trips, report):
+    rides = report(trips.selectExpr("*", "start_hour % 5 AS bike_id", "if(start_hour < 12, 60L, 900000L) AS duration_s", "'2019-01-01 10:20:30' AS start_time"))
+    assert rides.count() > 0 and rides.collect()
+    run = rides._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert run.count("Scan parquet") == 1 and "ReusedExchange" in run
+
+
 def test_rebalancing_needs(spark, trips):
     days = spark.range(400).selectExpr("date_add(DATE'2019-01-01', int(id)) AS day", "false AS is_weekend", "string(null) AS holiday_name")
     needs = stations.station_rebalancing_needs(trips.withColumn("stop_time", F.lit("2019-01-01 10:20:30")), days)
