@@ -34,7 +34,7 @@ def test_networks(trips, report, monkeypatch):
     assert sum(found) == 1
 
 
-@pytest.mark.parametrize("report", [operations.overlapping_rides])
+@pytest.mark.parametrize("report", [operations.overlapping_rides, station_activity.bike_stays])
 def test_rides_are_prepared_once(trips, report):
     rides = report(trips.selectExpr("*", "start_hour % 5 AS bike_id", "if(start_hour < 12, 60L, 900000L) AS duration_s", "'2019-01-01 10:20:30' AS start_time"))
     assert rides.count() > 0 and rides.collect()
