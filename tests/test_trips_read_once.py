@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cyclestat.operators import graph, learning, operations, ridership, station_activity, stations
+from cyclestat.operators import graph, learning, operations, ridership, segments, station_activity, stations
 
 
 @pytest.fixture
@@ -26,6 +26,12 @@ def test_summaries(trips, report):
     assert reads(trips) == 1 and reads(report(trips)) <= 1
 
 
+def test_segment_grid(trips):
+    riders = trips.selectExpr("*", "2018 AS source_year", "start_hour % 3 AS gender", "'(25, 45]' AS age_bracket", "'Customer' AS user_type")
+    grid = segments.rider_segments_dense(riders)
+    assert reads(grid) <= 1 and grid.count() == 400 * 3 * 7
+
+
 @pytest.mark.parametrize("report", [lambda trips: graph.pagerank(trips, tolerance=0.5), graph.hops_from, graph.connected_components])
 def test_networks(trips, report, monkeypatch):
     found = []
