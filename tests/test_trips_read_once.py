@@ -21,7 +21,9 @@ def reads(df):
     return df._jdf.queryExecution().optimizedPlan().toString().count(" parquet")
 
 
-@pytest.mark.parametrize("report", [ridership.weekday_hour_profile, station_activity.new_station_impact, learning.station_demand_forecast])
+@pytest.mark.parametrize("report", [
+    ridership.weekday_hour_profile, ridership.rolling_7day_trips, station_activity.new_station_impact, learning.station_demand_forecast,
+])
 def test_summaries(trips, report):
     assert reads(trips) == 1 and reads(report(trips)) <= 1
 
