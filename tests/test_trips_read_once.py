@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclestat.operators import graph, learning, operations, ridership, segments, station_activity, stations
+from cyclestat.plans import imports
 
 
 @pytest.fixture
@@ -34,6 +35,14 @@ def test_segment_grid(trips):
     assert reads(grid) <= 1 and grid.count() == 400 * 3 * 7
 
 
+def test_appended_years(spark, trips, scratch, monkeypatch):
+    written, write = [], imports.summary.write_table
+    monkeypatch.setattr(imports.summary, "write_table", lambda df, *args, **how: written.append(reads(df)) or write(df, *args, **how))
+    by_year = trips.selectExpr("*", "2014 + start_hour % 3 AS source_year", "60L AS duration_s")
+    table = imports.append_summary(by_year, 2014, 2015, f"{scratch}/daily", spark)
+    assert sum(written) <= 1 and table.count() == 267
+
+
 @pytest.mark.parametrize("report", [lambda trips: graph.pagerank(trips, tolerance=0.5), graph.hops_from, graph.connected_components])
 def test_networks(trips, report, monkeypatch):
     found = []
